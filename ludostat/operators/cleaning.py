@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.functions.text import strict_date, trim_spaces
-from ludostat.operators.dedupe import ascending_nulls_last, first_per_key
+from ludostat.operators.dedupe import RANK, ascending_nulls_last, first_per_key, ranked_per_key
 
 SALE_COLUMNS = ["sale_id", "sale_date", "customer_id", "product_id", "platform", "price",
                 "quantity", "payment_method", "seller", "year", "month", "quarter", "total"]
@@ -38,15 +38,22 @@ def valid_price(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("price") > 0)
 
 
+def ranked_sales(sales: DataFrame) -> DataFrame:
+    """Sales that pass the price filter, prepared, with ``_rank`` within their sale id.
+
+    Rank 1 is the row cleaning keeps; higher ranks are duplicates.
+    """
+    return ranked_per_key(with_sale_fields(valid_price(sales)), ["sale_id"],
+                          ascending_nulls_last(_SALE_ORDER))
+
+
 def clean_sales(sales: DataFrame) -> DataFrame:
     """Raw sales to clean sales: price filter first, then one row per sale id.
 
     Text columns are kept exactly as given.  A row with an unparseable date
     stays, with null date parts.
     """
-    prepared = with_sale_fields(valid_price(sales))
-    return first_per_key(prepared, ["sale_id"], ascending_nulls_last(_SALE_ORDER)).select(
-        *SALE_COLUMNS)
+    return ranked_sales(sales).filter(F.col(RANK) == 1).select(*SALE_COLUMNS)
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RANK = "_rank"
+
+
+def ranked_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+    """Add ``_rank``: each row's position among the rows of its key under ``order_by``."""
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    return df.withColumn(RANK, F.row_number().over(w))
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """The first row of each key under ``order_by``.
@@ -14,9 +22,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     are thinned map-side.  With a total order the survivor does not depend on
     partitioning.
     """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return (df.withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+    return ranked_per_key(df, keys, order_by).filter(F.col(RANK) == 1).drop(RANK)
 
 
 def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludostat.functions.numeric import ratio_round
 from ludostat.operators.dedupe import first_per_key
 
 CURRENT_COLUMNS = ["product_id", "platform", "title", "stock", "threshold", "price",
@@ -58,3 +59,20 @@ def low_stock(current: DataFrame) -> DataFrame:
                     F.col("price").cast("double").alias("price"))
             .orderBy(F.col("stock").asc(), F.col("product_id").asc_nulls_last(),
                      F.col("platform").asc_nulls_last()))
+
+
+def stock_coverage(current: DataFrame, clean: DataFrame, days: int = 90) -> DataFrame:
+    """Days of sales the current stock covers, from the last ``days`` days' rate.
+
+    The window ends at the latest sale date, a scalar subquery; sales are
+    aggregated per (game, platform) before joining the inventory.
+    """
+    last_day = clean.agg(F.max("sale_date")).scalar()
+    recent = (clean.filter(F.col("sale_date").between(F.date_sub(last_day, days - 1), last_day))
+              .groupBy("product_id", "platform").agg(F.sum("quantity").alias("_u")))
+    stocked = current.filter(F.col("stock").isNotNull())
+    out = stocked.join(recent, ["product_id", "platform"], "left")
+    units = F.coalesce(F.col("_u"), F.lit(0)).cast("long")
+    return out.select(
+        "product_id", "platform", "stock", "threshold", units.alias("units_90d"),
+        F.when(units > 0, ratio_round(F.col("stock") * days, units, 1)).alias("days_cover"))

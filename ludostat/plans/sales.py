@@ -1,8 +1,10 @@
 """Sales queries over the stored tables: cleaning, the wide table and its reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ludostat.operators import catalog, inventory, reports
+from ludostat.operators import (basket, breakdowns, catalog, customers, documents, inventory,
+                                reports, text_search)
 from ludostat.operators import reviews as review_ops
 from ludostat.plans import inputs
 
@@ -86,3 +88,71 @@ def executive_summary(spark: SparkSession, root: str) -> DataFrame:
 def monthly_highlights(spark: SparkSession, root: str) -> DataFrame:
     """Monthly report with month name, top game, category and platform."""
     return reports.monthly_highlights(inputs.enriched(spark, root))
+
+
+def tag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by catalogue tag."""
+    return breakdowns.tag_report(inputs.enriched(spark, root))
+
+
+def district_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by customer district and tier."""
+    return breakdowns.district_report(inputs.enriched(spark, root))
+
+
+def seller_report(spark: SparkSession, root: str) -> DataFrame:
+    """Performance of each shop clerk."""
+    return breakdowns.seller_report(inputs.sales_clean(spark, root))
+
+
+def developer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by game developer."""
+    return breakdowns.developer_report(inputs.enriched(spark, root))
+
+
+def category_platform_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and units by category and platform, with subtotals and a total."""
+    return breakdowns.category_platform_matrix(inputs.enriched(spark, root))
+
+
+def top_games_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The three best-selling games of each category."""
+    return breakdowns.top_games_per_category(inputs.enriched(spark, root), 3)
+
+
+def top_reviews_per_game(spark: SparkSession, root: str) -> DataFrame:
+    """The three most helpful reviews of each game."""
+    return breakdowns.top_reviews_per_game(inputs.reviews(spark, root), 3)
+
+
+def review_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word frequencies across review comments."""
+    return text_search.review_term_counts(inputs.reviews(spark, root))
+
+
+def title_search(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue titles matching the terms leyenda, FARO and Nébula."""
+    return text_search.search_titles(inputs.games(spark, root), ["leyenda", "FARO", "Nébula"])
+
+
+def co_purchased_games(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of games bought by at least two common customers."""
+    return basket.co_purchased_games(inputs.sales_clean(spark, root))
+
+
+def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month revenue growth and year-to-date revenue."""
+    monthly = (inputs.enriched(spark, root).groupBy("year", "month")
+               .agg(F.sum("total").alias("_revenue")))
+    return customers.monthly_growth(monthly)
+
+
+def product_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue documents with nested sales and review metrics."""
+    return documents.product_documents(inputs.games(spark, root), inputs.sales_clean(spark, root),
+                                       review_ops.review_stats(inputs.reviews(spark, root)))
+
+
+def sales_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Published sale documents."""
+    return documents.sales_documents(inputs.enriched(spark, root))

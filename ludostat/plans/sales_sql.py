@@ -152,3 +152,118 @@ SELECT yr.year, yr.month,
   {ratio_sql('(exact_revenue * months - year_sum) * 100', 'year_sum', 1, 2)} AS pct_vs_mean
 FROM yr LEFT JOIN tg USING (year, month) LEFT JOIN tc USING (year, month)
 LEFT JOIN tp USING (year, month) ORDER BY year, month""")
+
+TAG_REPORT_SQL = ("WITH" + ENRICHED_CTE + f""",
+tagged AS (SELECT DISTINCT sale_rowid, tag, quantity, total FROM (
+  SELECT row_number() OVER () AS sale_rowid, unnest(tags) AS tag, quantity, total FROM enriched)
+  WHERE tag IS NOT NULL)
+SELECT tag, count(*) AS n_sales, CAST(sum(quantity) AS BIGINT) AS units,
+  {money_sql('sum(total)')} AS revenue
+FROM tagged GROUP BY tag""")
+
+DISTRICT_REPORT_SQL = ("WITH" + ENRICHED_CTE + f"""
+SELECT district, tier, count(sale_id) AS n_sales, CAST(sum(quantity) AS BIGINT) AS units,
+  {money_sql('sum(total)')} AS revenue, {mean_sql('total')} AS avg_ticket,
+  count(DISTINCT customer_id) AS customers
+FROM enriched WHERE district IS NOT NULL GROUP BY district, tier""")
+
+SELLER_REPORT_SQL = ("WITH" + CLEAN_SALES_CTE + f"""
+SELECT seller, count(*) AS n_sales, CAST(sum(quantity) AS BIGINT) AS units,
+  {money_sql('sum(total)')} AS revenue, {mean_sql('total')} AS avg_ticket,
+  count(DISTINCT customer_id) AS customers, min(sale_date) AS first_sale,
+  max(sale_date) AS last_sale
+FROM clean_sales WHERE seller IS NOT NULL GROUP BY seller""")
+
+DEVELOPER_REPORT_SQL = ("WITH" + ENRICHED_CTE + f"""
+SELECT developer, count(sale_id) AS n_sales, CAST(sum(quantity) AS BIGINT) AS units,
+  {money_sql('sum(total)')} AS revenue, count(DISTINCT product_id) AS games
+FROM enriched WHERE developer IS NOT NULL GROUP BY developer
+ORDER BY sum(total) DESC NULLS LAST, developer""")
+
+CATEGORY_PLATFORM_MATRIX_SQL = ("WITH" + ENRICHED_CTE + f""",
+c AS (SELECT * FROM enriched WHERE category IS NOT NULL)
+SELECT 'cell' AS level, category, platform, count(sale_id) AS n_sales,
+  CAST(sum(quantity) AS BIGINT) AS units, {money_sql('sum(total)')} AS revenue
+FROM c GROUP BY category, platform
+UNION ALL
+SELECT 'category', category, NULL, count(sale_id), CAST(sum(quantity) AS BIGINT),
+  {money_sql('sum(total)')} FROM c GROUP BY category
+UNION ALL
+SELECT 'all', NULL, NULL, count(sale_id), CAST(sum(quantity) AS BIGINT),
+  {money_sql('sum(total)')} FROM c""")
+
+TOP_GAMES_PER_CATEGORY_SQL = ("WITH" + ENRICHED_CTE + f""",
+g AS (SELECT category, product_id, title, CAST(sum(quantity) AS BIGINT) AS units,
+        {money_sql('sum(total)')} AS revenue
+      FROM enriched WHERE title IS NOT NULL AND category IS NOT NULL
+      GROUP BY category, product_id, title),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category
+        ORDER BY units DESC NULLS LAST, product_id, title) AS INTEGER) AS ranking FROM g)
+SELECT category, ranking, product_id, title, units, revenue FROM r WHERE ranking <= 3""")
+
+DISTINCT_REVIEWS_CTE = """
+kept_reviews AS (
+  SELECT * FROM reviews
+  QUALIFY row_number() OVER (PARTITION BY review_id
+    ORDER BY helpful_votes DESC NULLS LAST, comment DESC NULLS LAST) = 1)"""
+
+TOP_REVIEWS_PER_GAME_SQL = ("WITH" + DISTINCT_REVIEWS_CTE + """,
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id
+        ORDER BY helpful_votes DESC NULLS LAST, review_id) AS INTEGER) AS ranking
+      FROM kept_reviews WHERE product_id IS NOT NULL)
+SELECT product_id, ranking, review_id, score, headline, helpful_votes FROM r
+WHERE ranking <= 3""")
+
+REVIEW_TERM_COUNTS_SQL = ("WITH" + DISTINCT_REVIEWS_CTE + """,
+w AS (SELECT review_id, unnest(regexp_extract_all(lower(comment), '\\p{L}+')) AS term
+      FROM kept_reviews)
+SELECT term, count(*) AS occurrences, count(DISTINCT review_id) AS reviews
+FROM w WHERE length(term) >= 3 GROUP BY term""")
+
+TITLE_SEARCH_SQL = """
+WITH terms AS (SELECT DISTINCT strip_accents(lower(t)) AS term
+               FROM (SELECT unnest(['leyenda', 'FARO', 'Nébula']) AS t)),
+numbered AS (SELECT row_number() OVER () AS rid, product_id, title FROM games
+             WHERE title IS NOT NULL),
+words AS (SELECT rid, product_id, title,
+            unnest(regexp_extract_all(strip_accents(lower(title)), '[\\p{L}\\p{Nd}]+')) AS word
+          FROM numbered),
+scored AS (SELECT rid, product_id, title, CAST(count(DISTINCT word) AS INTEGER) AS score
+           FROM words JOIN terms ON word = term GROUP BY rid, product_id, title)
+SELECT product_id, title, score FROM scored ORDER BY score DESC, product_id"""
+
+CO_PURCHASED_GAMES_SQL = ("WITH" + CLEAN_SALES_CTE + """,
+b AS (SELECT DISTINCT customer_id, product_id FROM clean_sales
+      WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT x.product_id AS game_a, y.product_id AS game_b, count(*) AS customers
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2""")
+
+MONTHLY_GROWTH_SQL = ("WITH" + ENRICHED_CTE + f""",
+m AS (SELECT year, month, sum(total) AS rev FROM enriched
+      WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month),
+p AS (SELECT CASE WHEN month = 12 THEN year + 1 ELSE year END AS year,
+        CASE WHEN month = 12 THEN 1 ELSE month + 1 END AS month, rev AS prev FROM m)
+SELECT m.year, m.month, {money_sql('m.rev')} AS revenue, {money_sql('p.prev')} AS prev_revenue,
+  {ratio_sql('(m.rev - p.prev) * 100', 'p.prev', 1, 2)} AS mom_pct,
+  {money_sql('sum(m.rev) OVER (PARTITION BY m.year ORDER BY m.month ROWS UNBOUNDED PRECEDING)')}
+    AS ytd_revenue
+FROM m LEFT JOIN p ON m.year = p.year AND m.month = p.month""")
+
+PRODUCT_DOCUMENTS_SQL = ("WITH" + CLEAN_SALES_CTE + "," + REVIEW_STATS_CTE + f""",
+sold AS (SELECT product_id, sum(quantity) AS u, sum(total) AS r FROM clean_sales
+         GROUP BY product_id)
+SELECT g.product_id, title, category, platforms, CAST(base_price AS DOUBLE) AS base_price,
+  developer, publisher, release_year, age_rating, description, tags,
+  {{'units': CAST(coalesce(u, 0) AS BIGINT), 'revenue': coalesce({money_sql('r')}, 0.0),
+    'avg_score': avg_score, 'review_count': CAST(coalesce(review_count, 0) AS BIGINT)}}
+    AS metrics
+FROM games g LEFT JOIN sold s ON g.product_id = s.product_id
+LEFT JOIN review_stats rs ON g.product_id = rs.product_id""")
+
+SALES_DOCUMENTS_SQL = ("WITH" + ENRICHED_CTE + """
+SELECT sale_id, strftime(sale_date, '%Y-%m-%d') AS sale_date, month, year, quarter, customer_id,
+  name, age, gender, district, tier, product_id, title, category, platform,
+  CAST(price AS DOUBLE) AS price, quantity, CAST(total AS DOUBLE) AS total, payment_method,
+  seller, avg_score, review_count
+FROM enriched""")
