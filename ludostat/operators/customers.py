@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludostat.functions.numeric import exact_mean, money_double, pct, ratio_round
-from ludostat.operators.ranking import count_strictly_less
+from ludostat.operators.ranking import strictly_less_lookup
 
 
 def customer_rfm(clean: DataFrame) -> DataFrame:
@@ -21,12 +21,17 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
         F.sum("total").alias("_monetary"))
     per = per.withColumn("recency_days", F.datediff(last_day, F.col("_last")))
     n_customers = per.agg(F.count(F.lit(1))).scalar()
-    ranked = count_strictly_less(per, "frequency", "_f_below")
-    ranked = count_strictly_less(ranked, "_monetary", "_m_below")
-    ranked = count_strictly_less(ranked, "recency_days", "_r_above", descending=True)
+    lookups = [("frequency", strictly_less_lookup(per, "frequency", "_f_below")),
+               ("_monetary", strictly_less_lookup(per, "_monetary", "_m_below")),
+               ("recency_days", strictly_less_lookup(per, "recency_days", "_r_above",
+                                                     descending=True))]
+    ranked = per
+    for value, lookup in lookups:
+        ranked = ranked.join(lookup, value, "left")
+    ranked = ranked.fillna(0, ["_f_below", "_m_below", "_r_above"])
 
     def score(below: str):
-        return (F.floor(F.col(below) * 5 / n_customers) + 1).cast("int")
+        return (F.call_function("div", F.col(below) * 5, n_customers) + 1).cast("int")
 
     return ranked.select(
         "customer_id", F.col("recency_days").cast("int").alias("recency_days"), "frequency",

@@ -11,8 +11,9 @@ CURRENT_COLUMNS = ["product_id", "platform", "title", "stock", "threshold", "pri
 
 # Among statements of one entry: latest date, then greatest file name, then
 # last in document order.
-_LATEST_FIRST = [F.col("updated_on").desc_nulls_last(), F.col("file_name").desc(),
-                 F.col("game_pos").desc(), F.col("platform_pos").desc()]
+def _latest_first():
+    return [F.col("updated_on").desc_nulls_last(), F.col("file_name").desc(),
+            F.col("game_pos").desc(), F.col("platform_pos").desc()]
 
 
 def _keyed(entries: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def inventory_current(entries: DataFrame) -> DataFrame:
     (:func:`ludostat.sources.inventory_xml.flatten_inventory_entries`).  A file
     sent twice restates the same values, so applying it again changes nothing.
     """
-    return first_per_key(_keyed(entries), ["product_id", "platform"], _LATEST_FIRST).select(
+    return first_per_key(_keyed(entries), ["product_id", "platform"], _latest_first()).select(
         *CURRENT_COLUMNS)
 
 
@@ -37,7 +38,7 @@ def inventory_history(entries: DataFrame) -> DataFrame:
     as :func:`inventory_current`; ``valid_to`` is the next statement's date.
     """
     dated = _keyed(entries).filter(F.col("updated_on").isNotNull())
-    versions = first_per_key(dated, ["product_id", "platform", "updated_on"], _LATEST_FIRST)
+    versions = first_per_key(dated, ["product_id", "platform", "updated_on"], _latest_first())
     nxt = F.lead("updated_on").over(Window.partitionBy("product_id", "platform")
                                     .orderBy("updated_on"))
     return versions.select(
