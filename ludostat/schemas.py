@@ -76,3 +76,83 @@ INVENTORY_XML = (
     "plataforma: ARRAY<STRUCT<_nombre: STRING, stock: STRING, precio: STRING, "
     "umbral_reposicion: STRING>>>>>"
 )
+
+CLEAN_SALES = T.StructType([
+    T.StructField("sale_id", T.StringType()),
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("price", MONEY),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("payment_method", T.StringType()),
+    T.StructField("seller", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("quarter", T.IntegerType()),
+    T.StructField("total", MONEY),
+])
+
+ENRICHED_SALES = T.StructType(CLEAN_SALES.fields + [
+    T.StructField("name", T.StringType()),
+    T.StructField("age", T.IntegerType()),
+    T.StructField("gender", T.StringType()),
+    T.StructField("district", T.StringType()),
+    T.StructField("tier", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("developer", T.StringType()),
+    T.StructField("release_year", T.IntegerType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("avg_score", T.DoubleType()),
+    T.StructField("review_count", T.LongType()),
+    T.StructField("helpful_votes", T.LongType()),
+])
+
+SALES_DOCUMENT = T.StructType([
+    T.StructField("sale_id", T.StringType()),
+    T.StructField("sale_date", T.StringType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("quarter", T.IntegerType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("age", T.IntegerType()),
+    T.StructField("gender", T.StringType()),
+    T.StructField("district", T.StringType()),
+    T.StructField("tier", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("total", T.DoubleType()),
+    T.StructField("payment_method", T.StringType()),
+    T.StructField("seller", T.StringType()),
+    T.StructField("avg_score", T.DoubleType()),
+    T.StructField("review_count", T.LongType()),
+])
+
+LOG_PURCHASES = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("purchases", T.LongType()),
+])
+
+PLATFORM_SHARE_DOCUMENT = T.StructType([
+    T.StructField("platform", T.StringType()),
+    T.StructField("n_sales", T.LongType()),
+    T.StructField("share_pct", T.DoubleType()),
+])
+
+RUN_MANIFEST = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("run_at", T.StringType()),
+    T.StructField("sources", T.ArrayType(T.StructType([
+        T.StructField("file", T.StringType()),
+        T.StructField("format", T.StringType()),
+        T.StructField("records", T.LongType())]))),
+    T.StructField("collections", T.ArrayType(T.StringType())),
+    T.StructField("status", T.StringType()),
+])

@@ -54,6 +54,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType,
     return (spark.read.schema(schema)
             .option("multiLine", multi_line)
             .option("encoding", "UTF-8")
+            .option("recursiveFileLookup", True)
             .json(path))
 
 
@@ -94,6 +95,13 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
     """Read whole XML files as ``(file_name, xml)`` rows, one per file."""
-    return (spark.read.option("wholetext", True).text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                     F.col("value").alias("xml")))
+
+
+def split_bad_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a ``keep_bad`` read into good rows and ``(raw line)`` rows that did not fit."""
+    good = df.filter(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD)
+    bad = df.filter(F.col(BAD_RECORD).isNotNull()).select(F.col(BAD_RECORD).alias("raw_line"))
+    return good, bad
