@@ -17,11 +17,12 @@ _SALE_ORDER = ["sale_date", "customer_id", "product_id", "platform", "price", "q
 _CUSTOMER_ORDER = ["name", "age", "gender", "district", "email", "registered_on", "tier"]
 
 
-def with_sale_fields(sales: DataFrame) -> DataFrame:
+def with_sale_fields(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the date and add calendar parts and the line total; no row is dropped.
 
     The date parses only from exact ``yyyy-MM-dd`` text; ``total`` is
-    ``price * quantity`` rounded half away from zero to cents.
+    ``price * quantity`` rounded half away from zero to cents.  Columns in
+    ``keep`` are carried along.
     """
     dated = sales.withColumn("sale_date", strict_date(F.col("sale_date")))
     return dated.select(
@@ -30,7 +31,8 @@ def with_sale_fields(sales: DataFrame) -> DataFrame:
         F.year("sale_date").alias("year"),
         F.month("sale_date").alias("month"),
         F.quarter("sale_date").alias("quarter"),
-        F.round(F.col("price") * F.col("quantity"), 2).try_cast("decimal(12,2)").alias("total"))
+        F.round(F.col("price") * F.col("quantity"), 2).try_cast("decimal(12,2)").alias("total"),
+        *keep)
 
 
 def valid_price(sales: DataFrame) -> DataFrame:

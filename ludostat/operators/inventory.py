@@ -47,6 +47,18 @@ def inventory_history(entries: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def stock_statements(entries: DataFrame) -> DataFrame:
+    """One statement per (product_id, platform, updated_on) with known stock and threshold.
+
+    Entries without stock or threshold are left out first; among the rest of
+    one date the usual rule picks the statement.
+    """
+    known = _keyed(entries).filter(F.col("updated_on").isNotNull() & F.col("stock").isNotNull()
+                                   & F.col("threshold").isNotNull())
+    return first_per_key(known, ["product_id", "platform", "updated_on"], _latest_first()).select(
+        "product_id", "platform", "updated_on", "stock", "threshold")
+
+
 def platform_stock(current: DataFrame) -> DataFrame:
     """Total units in stock per platform; negative stock counts, nulls do not."""
     return current.groupBy("platform").agg(

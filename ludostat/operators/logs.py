@@ -79,8 +79,12 @@ def session_flags(events: DataFrame) -> DataFrame:
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Daily funnel: sessions that logged in, viewed, carted and purchased."""
-    flags = session_flags(events).filter(F.col("logged_in") == 1)
-    return flags.groupBy("day").agg(
+    return funnel_from_flags(session_flags(events))
+
+
+def funnel_from_flags(flags: DataFrame) -> DataFrame:
+    """Count sessions per day from :func:`session_flags` rows."""
+    return flags.filter(F.col("logged_in") == 1).groupBy("day").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("viewed").cast("long").alias("viewed"),
         F.sum("carted").cast("long").alias("carted"),

@@ -1,0 +1,26 @@
+"""Per-key stream functions that run in Python workers.
+
+This module is shipped to the workers by value (it needs only pandas), so
+executors do not need the package installed.
+"""
+
+import pandas as pd
+
+ORDER = "_read_order"
+
+
+def first_arrival(columns):
+    """A state function keeping, per key, the earliest row in read order, once ever."""
+
+    def step(key, batches, state):
+        frames = list(batches)
+        if state.exists:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        order = pd.DataFrame(rows[ORDER].map(lambda o: (o["file"], o["row"])).tolist(),
+                             columns=["file", "row"])
+        first = order.sort_values(["file", "row"], kind="stable").index[0]
+        state.update((True,))
+        yield rows.loc[[first], columns]
+
+    return step
