@@ -15,37 +15,53 @@ EVENT_COLUMNS = ["line_no", "ts", "level", "actor", "action", "subject", "attrs"
 
 
 def parse_timestamp(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; null when not a valid time."""
-    y, mo, d, h, mi, s = (F.regexp_extract(text, _TS, i).cast("int") for i in range(1, 7))
-    return F.when(text.rlike(_TS) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; null when not a valid time.
+
+    One pattern check, then fixed-position substrings; invalid dates such as
+    February 30 give null.
+    """
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).cast("int")
+
+    return F.when(text.rlike(_TS) & (part(18, 2) < 60), F.try_make_timestamp_ntz(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)))
 
 
 def _token(i: int) -> Column:
     return F.get(F.col("_tok"), i)
 
 
+# A key:value token after the fifth: key up to the first colon, value after it.
+_KEY = r"(?:^| )([^ :]*):[^ ]*"
+_VALUE = r"(?:^| )[^ :]*:([^ ]*)"
+
+
 def _attributes(tokens: Column) -> Column:
-    """Map of the ``key:value`` tokens after the fifth; a repeated key keeps its first value."""
-    tail = F.filter(F.slice(tokens, 6, F.greatest(F.size(tokens) - 5, F.lit(1))),
-                    lambda x: F.instr(x, ":") > 0)
-    pairs = F.transform(tail, lambda x: F.struct(
-        F.substring_index(x, ":", 1).alias("key"),
-        F.substr(x, F.instr(x, ":") + 1).alias("value")))
-    keys = F.transform(pairs, lambda p: p["key"])
-    first_of_key = F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(keys, 1, i), p["key"]))
-    return F.map_from_entries(first_of_key)
+    """Map of the ``key:value`` tokens after the fifth; a repeated key keeps its first value.
+
+    Keys and values come from two regex extractions over the tail; only when
+    a key repeats does a lambda pick the first value of each key.
+    """
+    tail = F.array_join(F.slice(tokens, 6, F.greatest(F.size(tokens) - 5, F.lit(1))), " ")
+    keys = F.regexp_extract_all(tail, F.lit(_KEY), 1)
+    values = F.regexp_extract_all(tail, F.lit(_VALUE), 1)
+    distinct = F.array_distinct(keys)
+    first_values = F.transform(distinct, lambda k: F.element_at(values, F.array_position(keys, k).cast("int")))
+    return F.when(F.size(distinct) == F.size(keys), F.map_from_arrays(keys, values)).otherwise(
+        F.map_from_arrays(distinct, first_values))
 
 
 def parse_shop_log(lines: DataFrame) -> DataFrame:
     """``(line_no, line)`` rows to events; lines with fewer than five tokens give none.
 
+    Tokens are the maximal runs of characters other than space and tab.
     ``ts`` is null when the time is not valid; ``level``, ``actor`` and
     ``action`` are tokens 3-5 as written; ``subject`` is token 6 when it holds
     no colon; ``attrs`` maps each later token holding a colon, split at its
     first colon.  Repeated lines stay separate events.
     """
-    stripped = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "")
-    with_tokens = lines.select("line_no", F.split(stripped, r"[ \t]+").alias("_tok"))
+    with_tokens = lines.select(
+        "line_no", F.regexp_extract_all(F.col("line"), F.lit(r"[^ \t]+"), 0).alias("_tok"))
     stamp = F.regexp_replace(
         F.regexp_replace(F.concat_ws(" ", _token(0), _token(1)), r"^\[", ""), r"\]$", "")
     return with_tokens.filter(F.size("_tok") >= 5).select(
