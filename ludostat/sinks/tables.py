@@ -26,6 +26,12 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a folder of UTF-8 CSV files with a header line."""
+    """Overwrite a folder of UTF-8 CSV files with a header line.
+
+    Text is written as is (no trimming); null and empty text both become an
+    empty field.
+    """
     (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("emptyValue", "").option("nullValue", "").option("escape", "\"")
      .csv(path))

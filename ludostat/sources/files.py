@@ -101,7 +101,11 @@ def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_bad_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a ``keep_bad`` read into good rows and ``(raw line)`` rows that did not fit."""
+    """Split a ``keep_bad`` read into good rows and rows that did not fit the schema.
+
+    Rows that did not fit keep their parsed columns (null where a value did
+    not fit) and the raw line as ``raw_line``.
+    """
     good = df.filter(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD)
-    bad = df.filter(F.col(BAD_RECORD).isNotNull()).select(F.col(BAD_RECORD).alias("raw_line"))
+    bad = df.filter(F.col(BAD_RECORD).isNotNull()).withColumnRenamed(BAD_RECORD, "raw_line")
     return good, bad
