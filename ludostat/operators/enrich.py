@@ -12,8 +12,12 @@ ENRICHED_COLUMNS = SALE_COLUMNS + [
     "avg_score", "review_count", "helpful_votes"]
 
 
-def enrich_clean_sales(sales: DataFrame, customers: DataFrame, catalog: DataFrame,
-                       stats: DataFrame) -> DataFrame:
+CUSTOMER_FIELDS = ["name", "age", "gender", "district", "tier"]
+REVIEW_FIELDS = ["avg_score", "review_count", "helpful_votes"]
+
+
+def enrich_clean_sales(sales: DataFrame, customers: DataFrame | None, catalog: DataFrame,
+                       stats: DataFrame | None) -> DataFrame:
     """Left-join clean sales to clean customers, per-platform catalogue and review stats.
 
     All joins are left outer equi-joins, so no sale is lost and null keys
@@ -21,15 +25,25 @@ def enrich_clean_sales(sales: DataFrame, customers: DataFrame, catalog: DataFram
     strategy is forced: adaptive execution broadcasts a side only when its
     measured size is under the broadcast threshold and otherwise sort-merge
     joins, splitting skewed partitions of a hot game or customer.
+
+    Customers and review statistics have one row per key, so their joins
+    never change the rows; passing ``None`` for either leaves that join (and
+    its columns) out, for callers that do not read them.
     """
-    cust = customers.select("customer_id", "name", "age", "gender", "district", "tier")
+    joined = sales
+    columns = list(SALE_COLUMNS)
+    if customers is not None:
+        joined = joined.join(customers.select("customer_id", *CUSTOMER_FIELDS), "customer_id",
+                             "left")
+        columns += CUSTOMER_FIELDS
     cat = catalog.select("product_id", "platform", "title", "category", "developer",
                          "release_year", "tags")
-    stat = stats.select("product_id", "avg_score", "review_count", "helpful_votes")
-    joined = (sales.join(cust, "customer_id", "left")
-              .join(cat, ["product_id", "platform"], "left")
-              .join(stat, "product_id", "left"))
-    return joined.select(*ENRICHED_COLUMNS)
+    joined = joined.join(cat, ["product_id", "platform"], "left")
+    columns += ["title", "category", "developer", "release_year", "tags"]
+    if stats is not None:
+        joined = joined.join(stats.select("product_id", *REVIEW_FIELDS), "product_id", "left")
+        columns += REVIEW_FIELDS
+    return joined.select(*columns)
 
 
 def enrich_sales(sales: DataFrame, customers: DataFrame, games: DataFrame,

@@ -56,7 +56,26 @@ def current_inventory(spark: SparkSession, root: str) -> DataFrame:
     return inventory_current(inventory_entries(spark, root))
 
 
-def enriched(spark: SparkSession, root: str) -> DataFrame:
+def enriched(spark: SparkSession, root: str, customers: bool = True,
+             reviews_stats: bool = True) -> DataFrame:
+    """The wide sales table; ``customers=False`` or ``reviews_stats=False`` leave out
+    a dimension whose columns the caller does not read (its join never changes rows)."""
     return enrich_clean_sales(
-        sales_clean(spark, root), customers_clean(spark, root),
-        catalog_by_platform(games(spark, root)), review_stats(reviews(spark, root)))
+        sales_clean(spark, root), customers_clean(spark, root) if customers else None,
+        catalog_by_platform(games(spark, root)),
+        review_stats(reviews(spark, root)) if reviews_stats else None)
+
+
+def enriched_sales_only(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table's sale and catalogue columns, for reports that read no more."""
+    return enriched(spark, root, customers=False, reviews_stats=False)
+
+
+def enriched_with_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table without review statistics."""
+    return enriched(spark, root, reviews_stats=False)
+
+
+def enriched_with_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table without customer columns."""
+    return enriched(spark, root, customers=False)

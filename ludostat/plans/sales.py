@@ -36,17 +36,17 @@ def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """Ten best-selling games by units."""
-    return reports.top_products(inputs.enriched(spark, root))
+    return reports.top_products(inputs.enriched_with_reviews(spark, root))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Ten games earning most revenue."""
-    return reports.top_products(inputs.enriched(spark, root), by="revenue")
+    return reports.top_products(inputs.enriched_with_reviews(spark, root), by="revenue")
 
 
 def category_report(spark: SparkSession, root: str) -> DataFrame:
     """Sales per category with share of transactions."""
-    return reports.category_report(inputs.enriched(spark, root))
+    return reports.category_report(inputs.enriched_sales_only(spark, root))
 
 
 def platform_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -56,48 +56,48 @@ def platform_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def platform_report(spark: SparkSession, root: str) -> DataFrame:
     """Sales per platform with market share and current stock."""
-    return reports.platform_report(inputs.enriched(spark, root),
+    return reports.platform_report(inputs.enriched_sales_only(spark, root),
                                    platform_stock(spark, root))
 
 
 def monthly_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales trend."""
-    return reports.monthly_report(inputs.enriched(spark, root))
+    return reports.monthly_report(inputs.enriched_sales_only(spark, root))
 
 
 def quarterly_report(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly sales trend."""
-    return reports.quarterly_report(inputs.enriched(spark, root))
+    return reports.quarterly_report(inputs.enriched_sales_only(spark, root))
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     """Ten customers who spent most."""
-    return reports.top_customers(inputs.enriched(spark, root))
+    return reports.top_customers(inputs.enriched_with_customers(spark, root))
 
 
 def payment_by_tier(spark: SparkSession, root: str) -> DataFrame:
     """Payment method use within each membership tier."""
-    return reports.payment_by_tier(inputs.enriched(spark, root))
+    return reports.payment_by_tier(inputs.enriched_with_customers(spark, root))
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of all sales."""
-    return reports.executive_summary(inputs.enriched(spark, root))
+    return reports.executive_summary(inputs.enriched_sales_only(spark, root))
 
 
 def monthly_highlights(spark: SparkSession, root: str) -> DataFrame:
     """Monthly report with month name, top game, category and platform."""
-    return reports.monthly_highlights(inputs.enriched(spark, root))
+    return reports.monthly_highlights(inputs.enriched_sales_only(spark, root))
 
 
 def tag_report(spark: SparkSession, root: str) -> DataFrame:
     """Sales by catalogue tag."""
-    return breakdowns.tag_report(inputs.enriched(spark, root))
+    return breakdowns.tag_report(inputs.enriched_sales_only(spark, root))
 
 
 def district_report(spark: SparkSession, root: str) -> DataFrame:
     """Sales by customer district and tier."""
-    return breakdowns.district_report(inputs.enriched(spark, root))
+    return breakdowns.district_report(inputs.enriched_with_customers(spark, root))
 
 
 def seller_report(spark: SparkSession, root: str) -> DataFrame:
@@ -107,17 +107,17 @@ def seller_report(spark: SparkSession, root: str) -> DataFrame:
 
 def developer_report(spark: SparkSession, root: str) -> DataFrame:
     """Sales by game developer."""
-    return breakdowns.developer_report(inputs.enriched(spark, root))
+    return breakdowns.developer_report(inputs.enriched_sales_only(spark, root))
 
 
 def category_platform_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and units by category and platform, with subtotals and a total."""
-    return breakdowns.category_platform_matrix(inputs.enriched(spark, root))
+    return breakdowns.category_platform_matrix(inputs.enriched_sales_only(spark, root))
 
 
 def top_games_per_category(spark: SparkSession, root: str) -> DataFrame:
     """The three best-selling games of each category."""
-    return breakdowns.top_games_per_category(inputs.enriched(spark, root), 3)
+    return breakdowns.top_games_per_category(inputs.enriched_sales_only(spark, root), 3)
 
 
 def top_reviews_per_game(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +142,7 @@ def co_purchased_games(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month revenue growth and year-to-date revenue."""
-    monthly = (inputs.enriched(spark, root).groupBy("year", "month")
+    monthly = (inputs.enriched_sales_only(spark, root).groupBy("year", "month")
                .agg(F.sum("total").alias("_revenue")))
     return customers.monthly_growth(monthly)
 

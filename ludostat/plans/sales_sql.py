@@ -267,15 +267,3 @@ SELECT sale_id, strftime(sale_date, '%Y-%m-%d') AS sale_date, month, year, quart
   CAST(price AS DOUBLE) AS price, quantity, CAST(total AS DOUBLE) AS total, payment_method,
   seller, avg_score, review_count
 FROM enriched""")
-
-SALES_LOOKUP_SQL = SALES_DOCUMENTS_SQL + """
-WHERE sale_date >= DATE '2024-11-20' AND sale_date <= DATE '2024-12-31' AND platform = 'PS5'"""
-
-APPROX_MONTHLY_CUSTOMERS_SQL = "WITH" + CLEAN_SALES_CTE + """
-SELECT year, month, count(DISTINCT customer_id) AS customers_est FROM clean_sales
-WHERE year IS NOT NULL AND month IS NOT NULL AND customer_id IS NOT NULL GROUP BY year, month"""
-
-APPROX_TOP_GAMES_SQL = "WITH" + CLEAN_SALES_CTE + """,
-g AS (SELECT product_id, count(*) AS sales_est FROM clean_sales WHERE product_id IS NOT NULL
-      GROUP BY product_id)
-SELECT * FROM g WHERE sales_est >= 0.01 * (SELECT sum(sales_est) FROM g)"""

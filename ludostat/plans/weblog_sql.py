@@ -9,7 +9,8 @@ log_parts AS (
   SELECT line_no, t,
     regexp_replace(regexp_replace(t[1] || ' ' || t[2], '^\[', ''), '\]$', '') AS ts_text,
     list_transform(list_filter(t[6:], lambda x: contains(x, ':')),
-                   lambda x: {'key': split_part(x, ':', 1), 'value': x[strpos(x, ':') + 1:]}) AS pairs
+                   lambda x: {'key': split_part(x, ':', 1),
+                              'value': x[strpos(x, ':') + 1:]}) AS pairs
   FROM log_tokens WHERE len(t) >= 5),
 events AS (
   SELECT line_no,

@@ -46,7 +46,8 @@ def _attributes(tokens: Column) -> Column:
     keys = F.regexp_extract_all(tail, F.lit(_KEY), 1)
     values = F.regexp_extract_all(tail, F.lit(_VALUE), 1)
     distinct = F.array_distinct(keys)
-    first_values = F.transform(distinct, lambda k: F.element_at(values, F.array_position(keys, k).cast("int")))
+    first_values = F.transform(
+        distinct, lambda k: F.element_at(values, F.array_position(keys, k).cast("int")))
     return F.when(F.size(distinct) == F.size(keys), F.map_from_arrays(keys, values)).otherwise(
         F.map_from_arrays(distinct, first_values))
 

@@ -37,7 +37,10 @@ def start(df: DataFrame, checkpoint: str, output_mode: str = "append",
           path: str | None = None, once: bool = True) -> StreamingQuery:
     """Start ``df`` with its checkpoint, writing to Parquet ``path`` or ``foreach_batch``."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    if once:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="30 seconds")
     if foreach_batch is not None:
         return writer.foreachBatch(foreach_batch).start()
     return writer.format("parquet").option("path", path).start()

@@ -40,8 +40,8 @@ def sales_dedup_stream(spark: SparkSession, source: str,
     raw = read_stream(spark, source, schemas.SALES, max_files_per_trigger)
     cleaned = with_sale_fields(valid_price(raw), keep=(ORDER,))
     return cleaned.groupBy("sale_id").applyInPandasWithState(
-        keyed.first_arrival(SALE_COLUMNS), _ddl(schemas.CLEAN_SALES.fields), "seen boolean", "append",
-        GroupStateTimeout.NoTimeout)
+        keyed.first_arrival(SALE_COLUMNS), _ddl(schemas.CLEAN_SALES.fields), "seen boolean",
+        "append", GroupStateTimeout.NoTimeout)
 
 
 def run_sales_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
