@@ -65,8 +65,9 @@ def test_documents_are_safe_and_keep_nulls(spark, scratch):
     assert types["price"] == "double" and types["day"] == "string"
     assert types["nested"] == "struct<m:double>" and types["quantity"] == "int"
     assert write_collection(df, scratch, "ventas") == 1
-    text = open([os.path.join(scratch, "ventas", f) for f in os.listdir(os.path.join(scratch, "ventas"))
-                 if f.endswith(".json")][0], encoding="utf-8").read()
+    folder = os.path.join(scratch, "ventas")
+    text = "".join(open(os.path.join(folder, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(folder)) if f.endswith(".json"))
     assert '"quantity":null' in text and '"day":"2024-01-05"' in text
 
 
