@@ -34,11 +34,12 @@ def fold_accents(text: Column) -> Column:
 
 
 def strict_date(text: Column) -> Column:
-    """A date only when the text is exactly ``yyyy-MM-dd`` and valid, else null."""
-    return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(text, "yyyy-MM-dd"),
-    )
+    """A date only when the text is exactly ``yyyy-MM-dd`` and valid, else null.
+
+    The pattern check makes the plain text-to-date cast strict; the cast then
+    rejects impossible days (February 30) by returning null.
+    """
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
 
 
 def trim_spaces(text: Column) -> Column:
