@@ -17,7 +17,7 @@ _SALE_ORDER = ["sale_date", "customer_id", "product_id", "platform", "price", "q
 _CUSTOMER_ORDER = ["name", "age", "gender", "district", "email", "registered_on", "tier"]
 
 
-def with_sale_fields(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def with_sale_fields(sales: DataFrame, keep: tuple = ()) -> DataFrame:
     """Parse the date and add calendar parts and the line total; no row is dropped.
 
     The date parses only from exact ``yyyy-MM-dd`` text; ``total`` is

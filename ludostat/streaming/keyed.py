@@ -6,21 +6,26 @@ executors do not need the package installed.
 
 import pandas as pd
 
-ORDER = "_read_order"
+FILE = "_read_file"
+ROW = "_read_row"
 
 
 def first_arrival(columns):
-    """A state function keeping, per key, the earliest row in read order, once ever."""
+    """A state function keeping, per key, the earliest row in read order, once ever.
+
+    Rows carry their read order as ``_read_file`` and ``_read_row``.  A key
+    seen in an earlier batch emits nothing; otherwise the earliest of its rows
+    in this batch is emitted and the key is marked as seen.
+    """
 
     def step(key, batches, state):
         frames = list(batches)
         if state.exists:
             return
-        rows = pd.concat(frames, ignore_index=True)
-        order = pd.DataFrame(rows[ORDER].map(lambda o: (o["file"], o["row"])).tolist(),
-                             columns=["file", "row"])
-        first = order.sort_values(["file", "row"], kind="stable").index[0]
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values([FILE, ROW], kind="stable").head(1)
         state.update((True,))
-        yield rows.loc[[first], columns]
+        yield rows[columns]
 
     return step

@@ -38,7 +38,8 @@ def sales_dedup_stream(spark: SparkSession, source: str,
     survivor does not depend on how rows are split into tasks or batches.
     """
     raw = read_stream(spark, source, schemas.SALES, max_files_per_trigger)
-    cleaned = with_sale_fields(valid_price(raw), keep=(ORDER,))
+    cleaned = with_sale_fields(valid_price(raw), keep=(
+        F.col(ORDER)["file"].alias(keyed.FILE), F.col(ORDER)["row"].alias(keyed.ROW)))
     return cleaned.groupBy("sale_id").applyInPandasWithState(
         keyed.first_arrival(SALE_COLUMNS), _ddl(schemas.CLEAN_SALES.fields), "seen boolean",
         "append", GroupStateTimeout.NoTimeout)
