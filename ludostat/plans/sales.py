@@ -156,3 +156,13 @@ def product_documents(spark: SparkSession, root: str) -> DataFrame:
 def sales_documents(spark: SparkSession, root: str) -> DataFrame:
     """Published sale documents."""
     return documents.sales_documents(inputs.enriched(spark, root))
+
+
+def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per day of the week."""
+    return breakdowns.weekday_sales(inputs.sales_clean(spark, root))
+
+
+def platform_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Platform share of each month's transactions."""
+    return breakdowns.platform_monthly_trend(inputs.enriched_sales_only(spark, root))

@@ -267,3 +267,19 @@ SELECT sale_id, strftime(sale_date, '%Y-%m-%d') AS sale_date, month, year, quart
   CAST(price AS DOUBLE) AS price, quantity, CAST(total AS DOUBLE) AS total, payment_method,
   seller, avg_score, review_count
 FROM enriched""")
+
+WEEKDAY_SALES_SQL = ("WITH" + CLEAN_SALES_CTE + f""",
+d AS (SELECT *, CAST(isodow(sale_date) AS INTEGER) AS weekday FROM clean_sales
+      WHERE sale_date IS NOT NULL)
+SELECT weekday, ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado',
+  'Domingo'][weekday] AS weekday_name, count(*) AS n_sales, CAST(sum(quantity) AS BIGINT) AS units,
+  {money_sql('sum(total)')} AS revenue, count(DISTINCT sale_date) AS days
+FROM d GROUP BY weekday ORDER BY weekday""")
+
+PLATFORM_MONTHLY_TREND_SQL = ("WITH" + ENRICHED_CTE + f""",
+g AS (SELECT year, month, platform, count(sale_id) AS n_sales,
+        CAST(sum(quantity) AS BIGINT) AS units, {money_sql('sum(total)')} AS revenue
+      FROM enriched WHERE year IS NOT NULL AND month IS NOT NULL
+      GROUP BY year, month, platform)
+SELECT *, {ratio_sql('n_sales * 100', 'sum(n_sales) OVER (PARTITION BY year, month)', 1)}
+  AS share_pct FROM g""")
