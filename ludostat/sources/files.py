@@ -15,13 +15,15 @@ BAD_RECORD = "_bad_record"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             keep_bad: bool = False) -> DataFrame:
+             keep_bad: bool = False, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header line under ``schema``; nothing is inferred.
 
     Empty fields read as null; other text is kept byte for byte (no trimming).
     With ``keep_bad`` the raw text of lines that do not fit the schema is kept
     in a ``_bad_record`` column (null for good lines) so callers can set them
-    aside; otherwise such values read as null.
+    aside; otherwise such values read as null.  Files are split across tasks
+    unless ``multi_line`` is set for quoted values spanning lines, which
+    makes each file one task.
     """
     read_schema = schema
     if keep_bad:
@@ -32,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("columnNameOfCorruptRecord", BAD_RECORD)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("escape", '"')
             .option("encoding", "UTF-8")
             .csv(path))
@@ -77,8 +79,8 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     position inside the split.  No task sees more than one split.
     """
     raw = (spark.read.text(path)
-           .select(F.input_file_name().alias("_file"),
-                   F.input_file_block_start().alias("_start"),
+           .select(F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_block_start").alias("_start"),
                    F.monotonically_increasing_id().alias("_id"),
                    F.col("value").alias("line")))
     splits = (raw.groupBy("_file", "_start")
@@ -96,8 +98,7 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
 def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
     """Read whole XML files as ``(file_name, xml)`` rows, one per file."""
     return (spark.read.text(path, wholetext=True)
-            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                    F.col("value").alias("xml")))
+            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("xml")))
 
 
 def split_bad_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:

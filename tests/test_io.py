@@ -81,3 +81,22 @@ def test_collections_replace_append_and_empty(spark, scratch):
     assert counts == {"c": 4, "empty": 0}
     back = read_collection(spark, scratch, "empty", schemas.SALES_DOCUMENT)
     assert back.count() == 0
+
+
+def test_log_numbering_survives_file_splits(spark, scratch):
+    folder = os.path.join(scratch, "split-logs")
+    os.makedirs(folder)
+    lines = [f"line {i:04d} " + "x" * (i % 17) for i in range(500)]
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as out:
+        out.write("\n".join(lines[:300]) + "\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as out:
+        out.write("\n".join(lines[300:]) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = files.read_log_text(spark, folder)
+        assert df.rdd.getNumPartitions() > 4
+        got = [(r.line_no, r.line) for r in df.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
