@@ -60,17 +60,25 @@ def parse_shop_log(lines: DataFrame) -> DataFrame:
     ``action`` are tokens 3-5 as written; ``subject`` is token 6 when it holds
     no colon; ``attrs`` maps each later token holding a colon, split at its
     first colon.  Repeated lines stay separate events.
+
+    The fields are produced by one generator over a one-element array, so
+    filters that callers put on them (on ``ts`` or ``actor``) run on the
+    parsed values instead of being rewritten into repeated tokenising of
+    the raw line.
     """
-    with_tokens = lines.select(
+    tokens = lines.select(
         "line_no", F.regexp_extract_all(F.col("line"), F.lit(r"[^ \t]+"), 0).alias("_tok"))
-    stamp = F.regexp_replace(
+    staged = tokens.select("line_no", "_tok", F.regexp_replace(
         F.regexp_replace(F.concat_ws(" ", _token(0), _token(1)), r"^\[", ""), r"\]$", "")
-    return with_tokens.filter(F.size("_tok") >= 5).select(
-        "line_no",
-        parse_timestamp(stamp).alias("ts"),
+        .alias("_stamp"))
+    fields = F.struct(
+        F.col("line_no").alias("line_no"),
+        parse_timestamp(F.col("_stamp")).alias("ts"),
         _token(2).alias("level"),
         _token(3).alias("actor"),
         _token(4).alias("action"),
         F.when(~_token(5).contains(":"), _token(5)).alias("subject"),
         _attributes(F.col("_tok")).alias("attrs"),
-    )
+        F.size("_tok").alias("_n"))
+    return (staged.select(F.inline(F.array(fields))).filter(F.col("_n") >= 5)
+            .select(*EVENT_COLUMNS))
