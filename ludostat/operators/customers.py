@@ -61,11 +61,12 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
 
 
 def customer_360(customers: DataFrame, clean: DataFrame, reviews: DataFrame,
-                 sessions: DataFrame, purchases: DataFrame) -> DataFrame:
+                 activity: DataFrame) -> DataFrame:
     """One profile per clean customer: purchases, spend, reviews and web activity.
 
-    Every side is aggregated to one row per customer id before the joins, which
-    are all on customer id.
+    ``activity`` has ``customer_id``, ``sessions`` and ``purchases`` from the
+    web log.  Every side is aggregated to one row per customer id before the
+    joins, which are all on customer id.
     """
     bought = clean.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_spend"),
@@ -76,8 +77,7 @@ def customer_360(customers: DataFrame, clean: DataFrame, reviews: DataFrame,
     out = (customers.select("customer_id", "name", "tier")
            .join(bought, "customer_id", "left")
            .join(wrote, "customer_id", "left")
-           .join(sessions, "customer_id", "left")
-           .join(purchases, "customer_id", "left"))
+           .join(activity, "customer_id", "left"))
     zero = F.lit(0).cast("long")
     return out.select(
         "customer_id", "name", "tier",

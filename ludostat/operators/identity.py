@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.functions.text import trim_whitespace
-from ludostat.session import checkpoint_root
+from ludostat.session import materialize
 
 
 def identity_links(shoppers: DataFrame) -> DataFrame:
@@ -33,15 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Min-label propagation: each round every node takes the smallest label
     among itself and its neighbours, then follows its label one hop (pointer
     jumping), which shortens long chains.  Rounds repeat until no label
-    changes; each round's labels are checkpointed to the session's checkpoint
+    changes; each round's labels are written to the session's shared work
     folder, so lineage stays short and a lost executor recomputes one round.
     """
-    checkpoint_root(links.sparkSession)
-    both = (links.select(F.col("src").alias("node"), F.col("dst").alias("other"))
-            .unionByName(links.select(F.col("dst").alias("node"), F.col("src").alias("other")))
-            .distinct()).checkpoint()
-    labels = (both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label"))
-              .checkpoint())
+    both = materialize(
+        links.select(F.col("src").alias("node"), F.col("dst").alias("other"))
+        .unionByName(links.select(F.col("dst").alias("node"), F.col("src").alias("other")))
+        .distinct(), "component-edges")
+    labels = materialize(
+        both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")),
+        "component-labels")
     while True:
         via = (both.join(labels.withColumnRenamed("node", "other")
                          .withColumnRenamed("label", "_l"), "other")
@@ -50,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         jumped = (proposed.join(proposed.select(F.col("node").alias("label"),
                                                 F.col("label").alias("_hop")), "label", "left")
                   .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
+        new_labels = materialize(jumped, "component-labels")
         changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), "node")
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = new_labels

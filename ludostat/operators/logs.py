@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludostat.session import materialize
+
 SYSTEM_ACTOR = "SISTEMA"
 
 
@@ -26,6 +28,15 @@ def log_sessions(events: DataFrame, key: str = "actor") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
+def log_activity_counts(events: DataFrame) -> DataFrame:
+    """LOGIN and PURCHASE events per customer in one pass: ``sessions``, ``purchases``."""
+    mine = events.filter(F.col("action").isin("LOGIN", "PURCHASE")
+                         & (F.col("actor") != SYSTEM_ACTOR))
+    return mine.groupBy(F.col("actor").alias("customer_id")).agg(
+        F.count_if(F.col("action") == "LOGIN").alias("sessions"),
+        F.count_if(F.col("action") == "PURCHASE").alias("purchases"))
+
+
 def log_error_summary(events: DataFrame) -> DataFrame:
     """Daily WARN and ERROR events by action, with distinct actors."""
     return (events.filter(F.col("level").isin("WARN", "ERROR") & F.col("ts").isNotNull())
@@ -96,39 +107,39 @@ def sessions_by_gap(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     A very active account may write a large share of the log, so no step
     partitions by actor alone.  Events are windowed per (actor, hour): a lag
-    inside the hour finds the previous event, and the first event of an hour
-    takes the last time stamp of the actor's previous active hour from a
-    per-hour summary (one row per actor and hour, bounded by the time span,
-    not by the volume).  Session numbers are a running count of session
-    starts: the summary carries the count before each hour, the event window
-    adds the count inside it.  Sessions are then aggregated with partial
-    aggregation, so a long session of a hot account is not one task's load.
+    inside the hour marks in-hour session starts.  A summary with one row per
+    active hour (bounded by the time span, not the volume) holds the hour's
+    first and last time and its in-hour starts; a window over each actor's
+    hours decides whether the hour's first event opens a session (gap to the
+    previous active hour) and numbers sessions before the hour.  Joined back,
+    every event gets its session number; sessions are then aggregated with
+    partial aggregation, so a long session of a hot account is not one
+    task's load.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     e = (events.filter(F.col("ts").isNotNull() & F.col("actor").isNotNull()
                        & (F.col("actor") != SYSTEM_ACTOR))
          .select("actor", "ts", "line_no", F.date_trunc("hour", "ts").alias("_hour")))
+    # Both the per-hour summary and the per-event numbering read these four
+    # columns; writing them once parses the log once and cuts lineage.
+    e = materialize(e, "session-events")
     in_hour = Window.partitionBy("actor", "_hour").orderBy("ts", "line_no")
-    prev_in_hour = F.lag("ts").over(in_hour)
-    marked = e.withColumn("_prev", prev_in_hour)
-
+    prev = F.lag("ts").over(in_hour)
+    marked = e.withColumn("_gap_start", (prev.isNotNull() & (F.col("ts") > prev + gap))
+                          .cast("int")).withColumn("_first", prev.isNull())
     hours = marked.groupBy("actor", "_hour").agg(
-        F.max("ts").alias("_last"),
-        F.min("ts").alias("_first"))
+        F.min("ts").alias("_start"), F.max("ts").alias("_end"),
+        F.sum("_gap_start").alias("_inner"))
     by_actor = Window.partitionBy("actor").orderBy("_hour")
-    prev_last = F.lag("_last").over(by_actor)
-    hours = hours.withColumn("_prev_hour_last", prev_last)
-    starts = marked.join(hours.select("actor", "_hour", "_prev_hour_last"), ["actor", "_hour"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_hour_last"))
-    starts = starts.withColumn(
-        "_new", F.when(prev.isNull() | (F.col("ts") > prev + gap), 1).otherwise(0))
-    new_per_hour = starts.groupBy("actor", "_hour").agg(F.sum("_new").alias("_n_new"))
-    base = new_per_hour.withColumn(
-        "_base", F.coalesce(F.sum("_n_new").over(
-            by_actor.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = (starts.join(base.select("actor", "_hour", "_base"), ["actor", "_hour"])
-                .withColumn("_session", F.col("_base") + F.sum("_new").over(
-                    in_hour.rowsBetween(Window.unboundedPreceding, 0))))
+    last_before = F.lag("_end").over(by_actor)
+    hours = hours.withColumn("_opens", (last_before.isNull()
+                                        | (F.col("_start") > last_before + gap)).cast("int"))
+    hours = hours.withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
+        by_actor.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = marked.join(hours.select("actor", "_hour", "_opens", "_before"), ["actor", "_hour"])
+    starts = F.when(F.col("_first"), F.col("_opens")).otherwise(F.col("_gap_start"))
+    numbered = joined.withColumn("_session", F.col("_before") + F.sum(starts).over(
+        in_hour.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("actor", "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("events")).drop("_session")

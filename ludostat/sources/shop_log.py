@@ -68,17 +68,17 @@ def parse_shop_log(lines: DataFrame) -> DataFrame:
     """
     tokens = lines.select(
         "line_no", F.regexp_extract_all(F.col("line"), F.lit(r"[^ \t]+"), 0).alias("_tok"))
-    staged = tokens.select("line_no", "_tok", F.regexp_replace(
-        F.regexp_replace(F.concat_ws(" ", _token(0), _token(1)), r"^\[", ""), r"\]$", "")
-        .alias("_stamp"))
-    fields = F.struct(
-        F.col("line_no").alias("line_no"),
-        parse_timestamp(F.col("_stamp")).alias("ts"),
+    parsed = tokens.select(
+        "line_no",
+        parse_timestamp(F.regexp_replace(F.regexp_replace(
+            F.concat_ws(" ", _token(0), _token(1)), r"^\[", ""), r"\]$", "")).alias("ts"),
         _token(2).alias("level"),
         _token(3).alias("actor"),
         _token(4).alias("action"),
         F.when(~_token(5).contains(":"), _token(5)).alias("subject"),
         _attributes(F.col("_tok")).alias("attrs"),
         F.size("_tok").alias("_n"))
-    return (staged.select(F.inline(F.array(fields))).filter(F.col("_n") >= 5)
-            .select(*EVENT_COLUMNS))
+    # The generator passes the computed columns through unchanged; it stops
+    # later filters from being pushed into the parsing expressions.
+    barrier = F.inline(F.array(F.struct(*[F.col(c) for c in EVENT_COLUMNS + ["_n"]])))
+    return parsed.select(barrier).filter(F.col("_n") >= 5).select(*EVENT_COLUMNS)
