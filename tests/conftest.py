@@ -11,6 +11,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .appName("ludostat-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
