@@ -203,3 +203,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         "doc_id", "n_words", covered.alias("n_hit"), F.size(names).cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` in which no window of any item occurs."""
+    hit = find_phrases(docs, items, window).filter(F.size("hits") > 0).select(
+        F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit"]), "left_anti")
