@@ -33,8 +33,8 @@ def _bands(bags: list[np.ndarray]) -> list[list[int]]:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, a 128-bit hash of the words, their number of runs, and the bands' hashes.
 
-    Texts with the same words in the same order have the same fingerprint.
-    Texts without words have none of these and are left out.
+    Texts with the same words in the same order have the same fingerprint, and
+    so have all texts without words.
     """
     def prepare():
         def compute(texts):
@@ -42,7 +42,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             for text in texts:
                 words = split_words(text)
                 runs = hash_shingles(words)
-                keys.append(xxhash.xxh3_128_digest(b" ".join(words)) if words else None)
+                keys.append(xxhash.xxh3_128_digest(b" ".join(words)))
                 sizes.append(len(runs))
                 waiting.append(runs)
                 held += len(runs)
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         return compute
 
     return map_texts(docs.filter(F.col("doc_id").isNotNull()), prepare,
-                     "words_key binary, n_runs long, bands array<long>").filter("n_runs > 0")
+                     "words_key binary, n_runs long, bands array<long>")
 
 
 def _overlap(texts: tuple[str, str]) -> float:
@@ -95,8 +95,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     has texts.  Buckets that then still hold several classes have their members
     compared across classes, so no pair of candidates is left open.  A pair of
     the least similarity shares none of the bands once in twenty million times.
-    Documents without words are classes of their own; rows without a ``doc_id``
-    are left out.
+    Null texts and others without words are copies of each other; rows without a
+    ``doc_id`` are left out.
     """
     prints = materialize(fingerprints(docs), "fingerprints")
     copies = prints.groupBy("words_key").agg(F.min("doc_id").alias("first"))
@@ -132,11 +132,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
              .join(classes.select(F.col("doc_id").alias("first"), "component"), "first")
              .select("doc_id", F.col("component").alias("class_id")).distinct())
     sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    named = found.join(sizes, "class_id")
-    return (docs.select("doc_id").filter(F.col("doc_id").isNotNull()).distinct()
-            .join(named, "doc_id", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size")))
+    return found.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
