@@ -86,15 +86,40 @@ def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
         "doc_id", "n_runs", "bands", F.coalesce("component", "doc_id").alias("component"))
 
 
+def _across_classes(members: DataFrame, classes: DataFrame, similarity: float, turn: int,
+                    picks: int = 4) -> DataFrame:
+    """Pairs of classes' members that share a bucket: each against a few picked ones.
+
+    Every turn picks up to ``picks`` members of each bucket anew by a hash, so
+    the pairs grow with the members of a bucket and not with their square.
+    """
+    named = members.select("bucket", "doc_id", "n_runs").join(
+        classes.select("doc_id", "component"), "doc_id")
+    split = named.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    mixed = named.join(split.filter("a != b").select("bucket"), "bucket", "left_semi")
+    slot = F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.lit(picks))
+    picked = (mixed.groupBy("bucket", slot.alias("slot"))
+              .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "n_runs",
+                                  "component")).alias("p"))
+              .select("bucket", F.col("p.doc_id").alias("dst"), F.col("p.n_runs").alias("_runs"),
+                      F.col("p.component").alias("_component")))
+    return (mixed.join(picked, "bucket").filter(
+        (F.col("component") != F.col("_component"))
+        & (F.least("n_runs", "_runs") >= similarity * F.greatest("n_runs", "_runs")))
+        .select(F.greatest("doc_id", "dst").alias("src"), F.least("doc_id", "dst").alias("dst"))
+        .distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest document of its class) and ``class_size``.
 
     Texts of the same words are one from the start.  Distinct texts that share a
     band's hash are candidates: each is held against the smallest document of
     the bucket, which links a group of any size by as many comparisons as it
-    has texts.  Buckets that then still hold several classes have their members
-    compared across classes, so no pair of candidates is left open.  A pair of
-    the least similarity shares none of the bands once in twenty million times.
+    has texts.  Where buckets still hold several classes, their members are held
+    against other picked members, turn by turn, until a turn finds no more
+    links.  A pair of the least similarity shares none of the bands once in
+    twenty million times, and about thirteen of the 32 on average.
     Null texts and others without words are copies of each other; rows without a
     ``doc_id`` are left out.
     """
@@ -115,18 +140,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     links = materialize(verify_pairs(pairs, bodies, similarity), "links")
     classes = materialize(_components(links, texts), "classes")
 
-    rest = (members.filter("n > 2 and doc_id != dst").select("bucket", "doc_id", "n_runs")
-            .join(classes.select("doc_id", "component"), "doc_id"))
-    split = rest.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    open_ = rest.join(split.filter("a != b").select("bucket"), "bucket", "left_semi")
-    other = open_.select("bucket", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "n_runs", "component")))
-    across = (open_.join(other, "bucket").filter(
-        (F.col("component") < F.col("_component"))
-        & (F.least("n_runs", "_n_runs") >= similarity * F.greatest("n_runs", "_n_runs")))
-        .select(F.col("doc_id").alias("src"), F.col("_doc_id").alias("dst")).distinct())
-    more = materialize(verify_pairs(across, bodies, similarity), "links")
-    if not more.isEmpty():
-        classes = materialize(_components(links.unionByName(more), texts), "classes")
+    turn, growing = 0, True
+    while growing:
+        turn += 1
+        more = materialize(verify_pairs(_across_classes(members, classes, similarity, turn), bodies,
+                                        similarity), "links")
+        growing = not more.isEmpty()
+        if growing:
+            links = links.unionByName(more)
+            classes = materialize(_components(links, texts), "classes")
 
     found = (prints.select("doc_id", "words_key").join(copies, "words_key")
              .join(classes.select(F.col("doc_id").alias("first"), "component"), "first")
