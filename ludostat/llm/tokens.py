@@ -1,6 +1,7 @@
 """Token ids of whole texts, with each distinct word encoded once per task."""
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +23,22 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
-        self.limit = limit
+        self.limit, self.model = limit, self.tokenizer.model
         self.by_word = self._ids("to be") == self._ids("to") + self._ids("be")
-        self.by_stem = self._ids("To, be.") == b"".join(map(self._ids, ("to", ",", "be", ".")))
+        self.by_stem = self._ids("To, be.") == b"".join(map(self._ids, ("to", ",", "be", "."))) and (
+            [t.id for t in self.model.tokenize("be")]
+            == np.frombuffer(self._ids("be"), "<u4").tolist())
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
+        if self.by_stem:  # a lower-case word is what the model itself works on
+            plain = {w for w in words if w.isascii() and w.isalpha() and w.islower()}
+            for word in plain:
+                ids = [t.id for t in self.model.tokenize(word)]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            words = [w for w in words if w not in plain]
         starts = np.cumsum([0, *(len(w) + 1 for w in words)])
         coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(coded.ids, "<u4")
