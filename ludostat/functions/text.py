@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with diacritics and the ASCII letter they decompose to.
+    """Letters with marks and the base letter that they decompose to.
 
-    Built by rule from Unicode canonical decomposition over the Latin
-    blocks (U+00C0-U+024F, U+1E00-U+1EFF), so that folding runs as one
-    JVM-side ``translate`` instead of a Python function per row.
+    Built by rule from Unicode canonical decomposition over the
+    alphabets up to U+30FF, so that folding runs as one JVM-side ``translate``
+    instead of a Python function per row.
     """
     src, dst = [], []
-    for cp in list(range(0xC0, 0x250)) + list(range(0x1E00, 0x1F00)):
+    for cp in range(0xC0, 0x3100):
         ch = chr(cp)
         if not ch.isalpha():
             continue
         base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base.isascii():
+        if base != ch:
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)
@@ -29,8 +29,11 @@ _ACCENTED, _PLAIN = _accent_table()
 
 
 def fold_accents(text: Column) -> Column:
-    """Lower-case, then replace each accented Latin letter by its base letter."""
-    return F.translate(F.lower(text), _ACCENTED, _PLAIN)
+    """Lower-case, then replace each letter with a mark by its base letter.
+
+    Marks may be part of the letter or follow it as characters of their own.
+    """
+    return F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _PLAIN), r"\p{M}+", "")
 
 
 def strict_date(text: Column) -> Column:
@@ -39,14 +42,14 @@ def strict_date(text: Column) -> Column:
     The pattern check makes the plain text-to-date cast strict; the cast then
     rejects impossible days (February 30) by returning null.
     """
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def trim_spaces(text: Column) -> Column:
     """Remove leading and trailing U+0020 only; tabs and other space stay."""
-    return F.regexp_replace(text, r"^ +| +$", "")
+    return F.regexp_replace(text, r"^ +| +\z", "")
 
 
 def trim_whitespace(text: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind, no-break spaces included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")

@@ -40,12 +40,13 @@ def valid_price(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("price") > 0)
 
 
-def ranked_sales(sales: DataFrame) -> DataFrame:
+def ranked_sales(sales: DataFrame, keep: tuple = ()) -> DataFrame:
     """Sales that pass the price filter, prepared, with ``_rank`` within their sale id.
 
-    Rank 1 is the row cleaning keeps; higher ranks are duplicates.
+    Rank 1 is the row cleaning keeps; higher ranks are duplicates.  Columns in
+    ``keep`` are carried along.
     """
-    return ranked_per_key(with_sale_fields(valid_price(sales)), ["sale_id"],
+    return ranked_per_key(with_sale_fields(valid_price(sales), keep), ["sale_id"],
                           ascending_nulls_last(_SALE_ORDER))
 
 

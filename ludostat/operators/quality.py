@@ -60,9 +60,9 @@ def sales_quarantine(sales: DataFrame) -> DataFrame:
                 "quantity", "payment_method", "seller"]
     invalid = (sales.filter(_bad_price()).select(*raw_cols)
                .withColumn("reason", F.lit("invalid_price")))
-    dupes = (ranked_sales(sales).filter(F.col(RANK) > 1)
-             .select(*[F.col(c).cast("string") if c == "sale_date" else F.col(c)
-                       for c in raw_cols])
+    dated = sales.withColumn("_written", F.col("sale_date"))
+    dupes = (ranked_sales(dated, keep=("_written",)).filter(F.col(RANK) > 1)
+             .withColumn("sale_date", F.col("_written")).select(*raw_cols)
              .withColumn("reason", F.lit("duplicate_sale_id")))
     return invalid.unionByName(dupes)
 

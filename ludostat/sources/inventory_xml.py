@@ -17,6 +17,18 @@ FLAT_COLUMNS = ["file_name", "updated_on", "product_id", "title", "platform",
                 "stock", "price", "threshold"]
 
 
+#: Names keep the spaces around them, as they are part of the key.
+_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
+            "columnNameOfCorruptRecord": "_broken"}
+
+
+def broken_inventory_files(stock_files: DataFrame) -> DataFrame:
+    """``file_name`` of every document that cannot be parsed and so gives no entries."""
+    parsed = F.from_xml("xml", f"{schemas.INVENTORY_XML}, _broken STRING", _OPTIONS)
+    return (stock_files.select("file_name", parsed.alias("d"))
+            .filter(F.col("d._broken").isNotNull()).select("file_name"))
+
+
 def _number(text, type_name: str):
     return trim_whitespace(text).try_cast(type_name)
 
@@ -24,7 +36,7 @@ def _number(text, type_name: str):
 def flatten_inventory_entries(stock_files: DataFrame) -> DataFrame:
     """Flattened entries plus ``game_pos`` and ``platform_pos``, their document order."""
     doc = stock_files.select(
-        "file_name", F.from_xml("xml", schemas.INVENTORY_XML, {"mode": "PERMISSIVE"}).alias("d"))
+        "file_name", F.from_xml("xml", schemas.INVENTORY_XML, _OPTIONS).alias("d"))
     games = doc.select(
         "file_name",
         F.try_to_date(trim_whitespace(F.col("d._fecha_actualizacion")), "yyyy-MM-dd")

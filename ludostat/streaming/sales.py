@@ -7,58 +7,52 @@ and customer, per game and day) and recompute their result from it after
 every batch, so late sales update their own day or month.
 """
 
-from pyspark import cloudpickle
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ludostat import schemas
 from ludostat.functions.numeric import money_double, ratio_round
 from ludostat.operators.cleaning import SALE_COLUMNS, valid_price, with_sale_fields
+from ludostat.operators.dedupe import first_per_key
 from ludostat.sinks.documents import write_collection
-from ludostat.sinks.tables import read_back
-from ludostat.streaming import keyed
 from ludostat.streaming.common import ORDER, overwrite_table, read_stream, run_available, start
 
 
-cloudpickle.register_pickle_by_value(keyed)
-
-
-def _ddl(fields) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+def _slice(out: str, batch_id: int) -> str:
+    return os.path.join(out, f"slice-{batch_id:09d}")
 
 
-def sales_dedup_stream(spark: SparkSession, source: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving raw sales, cleaned, each sale id kept once: first arrival wins.
+def run_sales_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append each new valid sale once to the table at ``out``; returns the table.
 
-    Cleaning is stateless and stays in the JVM.  Deduplication is keyed by
-    sale id: the state store holds one flag per seen id, and the per-key
-    function picks the earliest row in read order within a batch, so the
-    survivor does not depend on how rows are split into tasks or batches.
+    First arrival wins: within a batch the earliest row in read order (files by
+    name, rows in file order), and never a sale id that an earlier batch wrote.
+    Each batch is a slice of its own, so a batch repeated after a restart
+    replaces its slice.  Files count by name only within a batch; leave
+    ``max_files_per_trigger`` unset to take all waiting files together.
     """
     raw = read_stream(spark, source, schemas.SALES, max_files_per_trigger)
-    cleaned = with_sale_fields(valid_price(raw), keep=(
-        F.col(ORDER)["file"].alias(keyed.FILE), F.col(ORDER)["row"].alias(keyed.ROW)))
-    return cleaned.groupBy("sale_id").applyInPandasWithState(
-        keyed.first_arrival(SALE_COLUMNS), _ddl(schemas.CLEAN_SALES.fields), "seen boolean",
-        "append", GroupStateTimeout.NoTimeout)
+    cleaned = with_sale_fields(valid_price(raw), keep=(ORDER,))
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = first_per_key(batch, ["sale_id"], [F.col(ORDER)])
+        if batch_id:
+            written = batch.sparkSession.read.schema(schemas.CLEAN_SALES).parquet(
+                *(_slice(out, i) for i in range(batch_id)))
+            new = new.join(written.select("sale_id"), "sale_id", "left_anti")
+        new.select(*SALE_COLUMNS).write.mode("overwrite").parquet(_slice(out, batch_id))
 
-def run_sales_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append each new valid sale once to the Parquet table ``out``; returns the table.
-
-    The file sink commits each batch through its own log, so a restart from
-    the checkpoint neither loses nor repeats rows.
-    """
-    stream = sales_dedup_stream(spark, source, max_files_per_trigger)
-    run_available(start(stream, checkpoint, "append", path=out))
-    return read_back(spark, out, schemas.CLEAN_SALES, SALE_COLUMNS)
+    run_available(start(cleaned, checkpoint, "append", foreach_batch=apply))
+    return (spark.read.schema(schemas.CLEAN_SALES).option("recursiveFileLookup", True)
+            .parquet(out).select(*SALE_COLUMNS))
 
 
 def _sales_stream(spark: SparkSession, dedup_table: str) -> DataFrame:
-    return spark.readStream.schema(schemas.CLEAN_SALES).parquet(dedup_table)
+    return (spark.readStream.schema(schemas.CLEAN_SALES).option("recursiveFileLookup", True)
+            .parquet(dedup_table))
 
 
 def run_live_daily_sales(spark: SparkSession, dedup_table: str, out: str, checkpoint: str

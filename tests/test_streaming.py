@@ -30,6 +30,15 @@ def test_dedup_keeps_first_arrival_across_batches_and_restarts(spark, scratch):
     assert again.count() == 4
 
 
+def test_dedup_takes_files_by_name_not_by_time(spark, scratch):
+    src = os.path.join(scratch, "src")
+    arrive(spark, src, 2, sales_df(spark, [sale("V1", seller="second file")]))
+    arrive(spark, src, 1, sales_df(spark, [sale("V1", seller="first file")]))
+    got = sales_streams.run_sales_dedup(spark, src, os.path.join(scratch, "out"),
+                                        os.path.join(scratch, "ckpt"))
+    assert [r.seller for r in got.collect()] == ["first file"]
+
+
 def test_late_sales_update_their_own_day(spark, scratch):
     src, dedup, days = (os.path.join(scratch, n) for n in ("src", "dedup", "days"))
     arrive(spark, src, 1, sales_df(spark, [sale("V1", sale_date="2024-03-10", price="5.00")]))
