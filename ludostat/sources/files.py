@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludostat import schemas
+from ludostat.session import materialize
 
 BAD_RECORD = "_bad_record"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             keep_bad: bool = False, multi_line: bool = False) -> DataFrame:
+             keep_bad: bool = False, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header line under ``schema``; nothing is inferred.
 
     Empty fields read as null; other text is kept byte for byte (no trimming).
     With ``keep_bad`` the raw text of lines that do not fit the schema is kept
     in a ``_bad_record`` column (null for good lines) so callers can set them
-    aside; otherwise such values read as null.  Files are split across tasks
-    unless ``multi_line`` is set for quoted values spanning lines, which
-    makes each file one task.
+    aside; otherwise such values read as null.  Quoted values may hold line
+    breaks, so each file is one task; exports without any can be split across
+    tasks with ``multi_line=False``.
     """
     read_schema = schema
     if keep_bad:
@@ -70,14 +71,18 @@ def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
     return read_json(spark, path, schemas.REVIEWS)
 
 
-def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+def read_log_text(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read a text log as ``(line_no, line)``, numbering lines 1.. in file order.
 
     Files are ordered by name and lines by position.  Numbering stays
     distributed: each file split counts its lines, the small table of split
     counts gets running offsets, and every line adds its offset to its
-    position inside the split.  No task sees more than one split.
+    position inside the split.  No task sees more than one split.  Numbering
+    reads the log twice; without ``numbered``, ``line_no`` is null and it is read once.
     """
+    if not numbered:
+        return spark.read.text(path).select(F.lit(None).cast("long").alias("line_no"),
+                                            F.col("value").alias("line"))
     raw = (spark.read.text(path)
            .select(F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_start"),
@@ -105,8 +110,10 @@ def split_bad_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a ``keep_bad`` read into good rows and rows that did not fit the schema.
 
     Rows that did not fit keep their parsed columns (null where a value did
-    not fit) and the raw line as ``raw_line``.
+    not fit) and the raw line as ``raw_line``.  The parsed rows are written once,
+    as the reader only finds a misfit when it parses every column.
     """
+    df = materialize(df, "parsed-rows")
     good = df.filter(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD)
     bad = df.filter(F.col(BAD_RECORD).isNotNull()).withColumnRenamed(BAD_RECORD, "raw_line")
     return good, bad
