@@ -127,19 +127,20 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str | None]],
     id_field = index.schema["doc_ids"].dataType.elementType
     schema = StructType([StructField("doc_id", id_field), *StructType.fromDDL(
         f"segment string, number int, n_words long, hits {_HITS}, near array<string>")])
-    arrow = to_arrow_schema(schema)
+    arrow, names = to_arrow_schema(schema), index.columns
 
-    def search(segment: dict) -> pa.RecordBatch:
-        lists = Postings(*(np.array(segment[c], np.int64) for c in ("terms", "counts", "positions")))
-        sizes = np.array(segment["n_words"], np.int64)
+    def search(segment: dict[str, pa.Scalar]) -> pa.RecordBatch:
+        numbers = lambda name: segment[name].values.to_numpy(zero_copy_only=False).astype(np.int64)
+        lists = Postings(numbers("terms"), numbers("counts"), numbers("positions"))
+        sizes = numbers("n_words")
         starts = np.cumsum(sizes + GAP) - sizes - GAP
         found: dict[int, dict[int, list[int]]] = {}
-        for width, (numbers, terms) in windows.items():
+        for width, (owners, terms) in windows.items():
             places = lists.places(terms)
             for row in np.flatnonzero((places >= 0).all(axis=1)):
                 for at in lists.phrase(places[row]).tolist():
                     doc = int(np.searchsorted(starts, at, side="right")) - 1
-                    spans = found.setdefault(doc, {}).setdefault(int(numbers[row]), [])
+                    spans = found.setdefault(doc, {}).setdefault(int(owners[row]), [])
                     spans.append((at - int(starts[doc]), at - int(starts[doc]) + width))
         close: dict[int, set[int]] = {}
         for number, (_, terms) in enumerate(known):
@@ -151,7 +152,7 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str | None]],
                  for a, b in spans] for d in range(len(sizes))]
         near = [sorted({known[n][0] for n in close.get(d, ()) if known[n][0] is not None})
                 for d in range(len(sizes))]
-        columns = [segment["doc_ids"], [segment["segment"]] * len(sizes), range(len(sizes)), sizes,
+        columns = [segment["doc_ids"].as_py(), [segment["segment"].as_py()] * len(sizes), range(len(sizes)), sizes,
                    hits, near]
         return pa.RecordBatch.from_arrays(
             [pa.array(list(c), f.type) for c, f in zip(columns, arrow)], schema=arrow)
@@ -159,7 +160,7 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str | None]],
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                yield search(batch.slice(i, 1).to_pylist()[0])
+                yield search({name: batch.column(k)[i] for k, name in enumerate(names)})
 
     return index.mapInArrow(run, schema)
 
