@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludostat.llm.bag_minhash import bag_minhash
 from ludostat.llm.frames import map_texts
-from ludostat.llm.words import hash_shingles, mix, split_words
+from ludostat.llm.words import hash_shingles, hash_words, mix
 from ludostat.operators.identity import connected_components
 from ludostat.session import materialize
 
@@ -40,9 +40,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         def compute(texts):
             keys, sizes, bands, waiting, held = [], [], [], [], 0
             for text in texts:
-                words = split_words(text)
+                words = hash_words(text)
                 runs = hash_shingles(words)
-                keys.append(xxhash.xxh3_128_digest(b" ".join(words)))
+                keys.append(xxhash.xxh3_128_digest(words.tobytes()))
                 sizes.append(len(runs))
                 waiting.append(runs)
                 held += len(runs)
@@ -60,7 +60,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 def _overlap(texts: tuple[str, str]) -> float:
     """Weighted Jaccard similarity of two texts' bags of word runs."""
-    (a, n), (b, m) = (np.unique(hash_shingles(split_words(t)), return_counts=True) for t in texts)
+    (a, n), (b, m) = (np.unique(hash_shingles(hash_words(t)), return_counts=True) for t in texts)
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     shared = np.minimum(n[i], m[j]).sum()
     return float(shared / (n.sum() + m.sum() - shared))

@@ -1,6 +1,7 @@
 """Benchmark decontamination with a positional inverted index of the training text."""
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from ludostat.llm.words import hash_words, split_words
+from ludostat.llm.words import hash_words
 from ludostat.session import materialize
 
 WINDOW = 10
@@ -40,7 +41,7 @@ def build_index(docs: DataFrame, segment_words: int = 250_000) -> DataFrame:
         words = np.concatenate([np.zeros(0, np.uint64), *texts]).view(np.int64)
         places = np.arange(len(words)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
         order = np.argsort(words, kind="stable")
-        terms, counts = np.unique(words, return_counts=True)
+        terms, counts = np.unique(words[order], return_counts=True)
         row = [ids, uuid.uuid4().hex, sizes, terms, counts, places[order]]
         return pa.RecordBatch.from_arrays(
             [pa.array([value], field.type) for value, field in zip(row, arrow)], schema=arrow)
@@ -49,7 +50,7 @@ def build_index(docs: DataFrame, segment_words: int = 250_000) -> DataFrame:
         ids, texts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = hash_words(split_words(text))
+                hashes = hash_words(text)
                 if ids and size + len(hashes) > segment_words:
                     yield segment(ids, texts)
                     ids, texts, size = [], [], 0
@@ -68,6 +69,7 @@ class Postings:
     def __init__(self, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray):
         self.terms, self.counts, self.positions = terms, counts, positions
         self.ends = np.cumsum(counts)
+        self.listed = (np.repeat(np.arange(len(terms)), counts) << 32) + positions
 
     def places(self, terms: np.ndarray) -> np.ndarray:
         """Where each term stands in the dictionary, or -1."""
@@ -78,17 +80,29 @@ class Postings:
     def of(self, place: int) -> np.ndarray:
         return self.positions[self.ends[place] - self.counts[place]:self.ends[place]]
 
-    def phrase(self, places: np.ndarray) -> np.ndarray:
-        """Where the terms at ``places`` follow each other: rarest lists first, less offsets."""
-        order = np.argsort(self.counts[places], kind="stable")
-        starts = self.of(places[order[0]]) - order[0]
-        for offset in order[1:]:
-            if not len(starts):
-                break
-            listed = self.of(places[offset])
-            at = np.minimum(np.searchsorted(listed, starts + offset), len(listed) - 1)
-            starts = starts[listed[at] == starts + offset]
-        return starts
+    def phrases(self, places: np.ndarray, most: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where the terms of each row of ``places`` follow each other: row numbers and positions.
+
+        A row starts from the positions of its rarest term, and the lists of the
+        others, less their offsets, are intersected with it from rare to frequent.
+        All rows with about ``most`` positions together are looked up at once.
+        """
+        counts = self.counts[places]
+        order = np.argsort(counts, axis=1, kind="stable")
+        sizes = counts.min(axis=1, initial=np.iinfo(np.int64).max)
+        block = np.cumsum(sizes) // most
+        for rows in np.split(np.arange(len(places)), np.flatnonzero(np.diff(block)) + 1):
+            rare, size = order[rows, 0], sizes[rows]
+            row = np.repeat(rows, size)
+            first = np.repeat(self.ends[places[rows, rare]] - np.cumsum(size), size)
+            starts = self.positions[first + np.arange(len(row))] - order[row, 0]
+            for turn in range(1, places.shape[1]):
+                offset = order[row, turn]
+                wanted = (places[row, offset] << 32) + starts + offset
+                at = np.minimum(np.searchsorted(self.listed, wanted), len(self.listed) - 1)
+                same = self.listed[at] == wanted
+                row, starts = row[same], starts[same]
+            yield row, starts
 
     def near(self, places: np.ndarray, within: int) -> np.ndarray:
         """Positions of the first of the terms that have all others within ``within`` words."""
@@ -121,7 +135,7 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str | None]],
     where all of its words, in any order, stand within ``within`` words of its first one.  ``items`` are pairs
     of id and text; texts without words match nothing.
     """
-    known = [(i, hash_words(split_words(text)).view(np.int64)) for i, text in items]
+    known = [(i, hash_words(text).view(np.int64)) for i, text in items]
     known = [(i, terms) for i, terms in known if len(terms)]
     windows = _windows(known, window)
     id_field = index.schema["doc_ids"].dataType.elementType
@@ -137,11 +151,12 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str | None]],
         found: dict[int, dict[int, list[int]]] = {}
         for width, (owners, terms) in windows.items():
             places = lists.places(terms)
-            for row in np.flatnonzero((places >= 0).all(axis=1)):
-                for at in lists.phrase(places[row]).tolist():
-                    doc = int(np.searchsorted(starts, at, side="right")) - 1
-                    spans = found.setdefault(doc, {}).setdefault(int(owners[row]), [])
-                    spans.append((at - int(starts[doc]), at - int(starts[doc]) + width))
+            whole = np.flatnonzero((places >= 0).all(axis=1))
+            for rows, hits in lists.phrases(places[whole]):
+                docs = np.searchsorted(starts, hits, side="right") - 1
+                for doc, owner, at in zip(docs.tolist(), owners[whole[rows]].tolist(),
+                                          (hits - starts[docs]).tolist()):
+                    found.setdefault(doc, {}).setdefault(owner, []).append((at, at + width))
         close: dict[int, set[int]] = {}
         for number, (_, terms) in enumerate(known):
             places = lists.places(terms)
