@@ -31,8 +31,12 @@ def _header(first: str, fields: dict[str, object]) -> bytes:
     return ("\r\n".join(lines) + "\r\n\r\n").encode()
 
 
-def make_record(page_id: object, url: str | None, html: str | None, refers_to: object) -> bytes:
-    """One response as a gzip member of its own, or a revisit without the payload."""
+def make_record(page_id: object, url: str | None, html: str | None, refers_to: object,
+                level: int = 1) -> bytes:
+    """One response as a gzip member of its own, or a revisit without the payload.
+
+    ``level`` is gzip's, where 1 takes under half the time of 6 for slightly larger files.
+    """
     payload = (html or "").encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     block = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8",
@@ -46,7 +50,7 @@ def make_record(page_id: object, url: str | None, html: str | None, refers_to: o
         fields |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile":
                    "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    packer = zlib.compressobj(wbits=31)
+    packer = zlib.compressobj(level, wbits=31)
     return packer.compress(_header("WARC/1.1", fields) + block + b"\r\n\r\n") + packer.flush()
 
 
