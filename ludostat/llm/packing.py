@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.llm.frames import map_texts
-from ludostat.llm.tokens import TextEncoder
+from ludostat.llm.tokens import shared_encoder
 from ludostat.session import materialize
 
 CAPACITY = 4096
@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     end, step = end_id.to_bytes(4, "little"), 4 * capacity
 
     def prepare():
-        encoder = TextEncoder(definition)
+        encoder = shared_encoder(definition)
 
         def cut(ids):
             ids += end

@@ -1,8 +1,9 @@
-"""Token ids of whole texts, with each distinct word encoded once per task."""
+"""Token ids of whole texts, with each distinct word encoded once per Python process."""
 
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -70,3 +71,9 @@ class TextEncoder:
                 self._learn(bare[k:k + 4000])
             self.known |= {w: b"".join(map(self.known.__getitem__, p)) for w, p in parts.items()}
             yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> TextEncoder:
+    """The encoder that all tasks of one Python process use, with the words it remembers."""
+    return TextEncoder(definition)
