@@ -1,9 +1,14 @@
 """Near-duplicate documents by BagMinHash bands and exact overlap of word runs."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ludostat.llm.bag_minhash import bag_minhash
 from ludostat.llm.frames import map_texts
@@ -14,6 +19,8 @@ from ludostat.session import materialize
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 4
 _BATCH_RUNS = 200_000
+#: Sizes of one class differ by less than this factor.
+_SIZE_STEP = 1.02
 
 
 def _bands(bags: list[np.ndarray]) -> list[list[int]]:
@@ -86,17 +93,20 @@ def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
         "doc_id", "n_runs", "bands", F.coalesce("component", "doc_id").alias("component"))
 
 
-def _across_classes(members: DataFrame, classes: DataFrame, similarity: float, turn: int,
-                    picks: int = 4) -> DataFrame:
+def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their ``component``."""
+    named = members.select("bucket", "doc_id", "n_runs").join(
+        classes.select("doc_id", "component"), "doc_id")
+    split = named.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    return named.join(split.filter("a != b").select("bucket"), "bucket", "left_semi")
+
+
+def _across_classes(mixed: DataFrame, similarity: float, turn: int, picks: int = 4) -> DataFrame:
     """Pairs of classes' members that share a bucket: each against a few picked ones.
 
     Every turn picks up to ``picks`` members of each bucket anew by a hash, so
     the pairs grow with the members of a bucket and not with their square.
     """
-    named = members.select("bucket", "doc_id", "n_runs").join(
-        classes.select("doc_id", "component"), "doc_id")
-    split = named.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    mixed = named.join(split.filter("a != b").select("bucket"), "bucket", "left_semi")
     slot = F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.lit(picks))
     picked = (mixed.groupBy("bucket", slot.alias("slot"))
               .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "n_runs",
@@ -110,6 +120,116 @@ def _across_classes(members: DataFrame, classes: DataFrame, similarity: float, t
         .distinct())
 
 
+def _run_set(text: str) -> np.ndarray:
+    """A text's bag of word runs as a set: a repeated run is hashed with its number."""
+    runs = np.sort(hash_shingles(hash_words(text)))
+    number = np.arange(len(runs)) - np.searchsorted(runs, runs)
+    return mix(runs + number.astype(np.uint64))
+
+
+def _run_counts(texts: DataFrame, slots: int = 1 << 21) -> np.ndarray:
+    """In how many texts the runs of each of ``slots`` groups occur, at least 1.
+
+    Rare runs may share a group with others; frequent ones never look rare.
+    """
+    def count(batches):
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                np.add.at(total, (_run_set(text) % np.uint64(slots)).astype(np.int64), 1)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["slot", "n"])
+
+    found = (texts.select("text").mapInArrow(count, "slot long, n long")
+             .groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1").toArrow())
+    counts = np.ones(slots, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_runs(texts: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
+    """The runs by which similar texts find each other, rarest first.
+
+    Texts of ``a`` and ``b`` runs are similar if they share ``share * (a + b)``
+    of them, so the rarest run that they share has at least as many after it
+    in both.  ``rest`` counts a run and those after it.  A text stands once in
+    its own class of sizes, as the smaller one of a pair, and as the ``larger``
+    one in every class that can hold a smaller partner.  Runs of one text alone are left out.
+    """
+    share, step = similarity / (1 + similarity), math.log(_SIZE_STEP)
+    schema = StructType([texts.schema["doc_id"], texts.schema["component"], *StructType.fromDDL(
+        "key long, size long, rest long, larger boolean")])
+    arrow = to_arrow_schema(schema)
+
+    def keys_of(text):
+        runs = _run_set(text)
+        size, often = len(runs), counts[(runs % np.uint64(len(counts))).astype(np.int64)]
+        order = np.lexsort((runs, often))
+        runs, often, rest = runs[order], often[order], size - np.arange(size)
+        own = math.floor(math.log(size) / step)
+        least = similarity * size * (1 - 1e-9)
+        roles = [(own, size, False)] + [
+            (k, max(least, math.exp(k * step) * (1 - 1e-9)), True)
+            for k in range(math.floor(math.log(max(least, 1)) / step), own + 1)]
+        for k, other, larger in roles:
+            kept = (rest >= share * (size + other) - 1e-6) & (often > 1)
+            yield mix(runs[kept] + np.uint64(k)).view(np.int64), size, rest[kept], larger
+
+    def run(batches):
+        for batch in batches:
+            rows, held = [], 0
+            texts = batch.column(2).to_pylist()
+            for i, text in enumerate(texts):
+                for keys, size, rest, larger in keys_of(text):
+                    n = len(keys)
+                    rows.append((np.full(n, i), keys, np.full(n, size), rest, np.full(n, larger)))
+                    held += n
+                if held > _BATCH_RUNS or i == len(texts) - 1:
+                    at, *columns = map(np.concatenate, zip(*rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
+                         *map(pa.array, columns)], schema=arrow)
+                    rows, held = [], 0
+
+    return texts.select("doc_id", "component", "text").mapInArrow(run, schema)
+
+
+def _all_across_classes(texts: DataFrame, similarity: float, block: int = 1000) -> DataFrame:
+    """Every pair of different classes' texts that can reach ``similarity``, and few others.
+
+    ``texts`` has ``doc_id``, ``component`` and ``text``.  Pairs meet in a rare
+    run.  The largest class of a run is held against the others only, not
+    against itself, and the texts of a frequent run are dealt into
+    squares of about ``block`` by ``block`` pairs, which tasks share.
+    """
+    runs = materialize(_rare_runs(texts, _run_counts(texts), similarity), "rare-runs")
+    parts = runs.groupBy("key", "component").agg(
+        F.count_if(~F.col("larger")).alias("n"), F.count_if("larger").alias("m"))
+    keys = (parts.groupBy("key").agg(
+        F.max(F.struct(F.expr("n + m"), "component"))["component"].alias("_main"),
+        F.count("*").alias("_classes"),
+        F.ceil(F.sum("n") / block).alias("_down"), F.ceil(F.sum("m") / block).alias("_across"))
+        .filter("_classes > 1 and _down > 0 and _across > 0").drop("_classes"))
+    shared = materialize(runs.join(keys, "key"), "shared-runs")
+
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    main = F.col("component") == F.col("_main")
+    a = (shared.filter(~F.col("larger")).withColumn("half", main.cast("int"))
+         .withColumn("i", dealt("_down")).withColumn("j", every("_across"))
+         .select("key", "half", "i", "j", F.struct("doc_id", "component", "size", "rest").alias("a")))
+    b = (shared.filter("larger")
+         .withColumn("half", F.explode(F.when(main, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
+         .withColumn("j", dealt("_across")).withColumn("i", every("_down"))
+         .select("key", "half", "i", "j", F.struct("doc_id", "component", "size", "rest").alias("b")))
+    enough = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return (a.join(b, ["key", "half", "i", "j"])
+            .filter((F.col("a.component") != F.col("b.component")) & (F.col("a.size") <= F.col("b.size"))
+                    & (F.least("a.rest", "b.rest") >= enough))
+            .select(F.greatest("a.doc_id", "b.doc_id").alias("src"),
+                    F.least("a.doc_id", "b.doc_id").alias("dst")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest document of its class) and ``class_size``.
 
@@ -118,7 +238,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     the bucket, which links a group of any size by as many comparisons as it
     has texts.  Where buckets still hold several classes, their members are held
     against other picked members, turn by turn, until a turn finds no more
-    links.  A pair of the least similarity shares none of the bands once in
+    links.  That joins most of large groups cheaply; then all pairs across the
+    classes left in such buckets that can be similar are compared.  A pair of the least similarity shares none of the bands once in
     twenty million times, and about thirteen of the 32 on average.
     Null texts and others without words are copies of each other; rows without a
     ``doc_id`` are left out.
@@ -143,13 +264,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     turn, growing = 0, True
     while growing:
         turn += 1
-        more = materialize(verify_pairs(_across_classes(members, classes, similarity, turn), bodies,
-                                        similarity), "links")
+        mixed = _mixed_buckets(members, classes)
+        more = materialize(verify_pairs(_across_classes(mixed, similarity, turn), bodies, similarity), "links")
         growing = not more.isEmpty()
         if growing:
             links = links.unionByName(more)
             classes = materialize(_components(links, texts), "classes")
 
+    apart = materialize(mixed.select("doc_id", "component").distinct(), "unlinked")
+    if not apart.isEmpty():
+        rest = _all_across_classes(bodies.join(apart, "doc_id"), similarity)
+        more = materialize(verify_pairs(rest, bodies, similarity), "links")
+        if not more.isEmpty():
+            classes = materialize(_components(links.unionByName(more), texts), "classes")
+
     found = (prints.select("doc_id", "words_key").join(copies, "words_key")
              .join(classes.select(F.col("doc_id").alias("first"), "component"), "first")
              .select("doc_id", F.col("component").alias("class_id")).distinct())
