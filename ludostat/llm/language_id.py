@@ -16,15 +16,18 @@ def learn_dictionaries(labelled: DataFrame, texts: int = 200, most_chars: int =
                        size: int = 256_000) -> dict[str, bytes]:
     """For each ``lang`` of ``labelled``, the words of a sample of its texts.
 
-    The sample is ``texts`` rows per language, chosen by a hash of the text, of
+    The sample is ``texts`` different texts per language, chosen by their hash, of
     at most ``most_chars`` characters each, and the dictionary is cut to its last
     ``size`` bytes.  These bound what reaches the driver; rows without a
     language or a text teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (labelled.filter(F.col("lang").isNotNull() & (F.char_length("text") <= most_chars))
-            .select("lang", "text").withColumn("_n", F.row_number().over(order))
-            .filter(F.col("_n") <= texts).orderBy("lang", "_n").collect())
+    usable = (labelled.filter(F.col("lang").isNotNull() & (F.char_length("text") <= most_chars))
+              .select("lang", "text", F.xxhash64("text").alias("_hash")))
+    order = Window.partitionBy("lang").orderBy("_hash")
+    chosen = (usable.select("lang", "_hash").distinct()
+              .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= texts))
+    rows = (usable.join(F.broadcast(chosen), ["lang", "_hash"])
+            .groupBy("lang", "_n").agg(F.min("text").alias("text")).orderBy("lang", "_n").collect())
     content: dict[str, list[bytes]] = {}
     for row in rows:
         content.setdefault(row.lang, []).extend(split_words(row.text))
