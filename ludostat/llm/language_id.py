@@ -10,6 +10,8 @@ from ludostat.llm.frames import map_texts
 from ludostat.llm.words import split_words
 
 UNKNOWN = "und"
+#: Bytes compressed at once; zstandard forgets a dictionary after its window of 256 KB.
+_BLOCK = 1 << 17
 
 
 def learn_dictionaries(labelled: DataFrame, texts: int = 200, most_chars: int = 20_000,
@@ -38,8 +40,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], level: in
                       margin: float = 0.01) -> DataFrame:
     """``lang_pred``, ``score`` and ``uncertain`` for every document.
 
-    The whole text is compressed once with each dictionary; the smallest result
-    names the language.  ``score`` turns the bytes that the others need more
+    The whole text is compressed once with each dictionary, long texts in blocks
+    that each start from the dictionary; the smallest result names the language.  ``score`` turns the bytes that the others need more
     into a share of belief.  ``uncertain`` marks texts whose best two sizes
     differ by less than ``margin`` of the smaller.  Null texts and texts without a letter
     are ``und`` with score 0, as is every text if no language was learned.
@@ -57,7 +59,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], level: in
             if not coders or not any(map(str.isalpha, text or "")):
                 return UNKNOWN, 0.0, True
             words = b" ".join(split_words(text))
-            sizes = sorted((len(c.compress(words)), lang) for lang, c in coders.items())
+            blocks = [words[i:i + _BLOCK] for i in range(0, len(words), _BLOCK)]
+            sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in coders.items())
             least, best = sizes[0]
             belief = sum(math.exp((least - size) / 4) for size, _ in sizes)
             close = len(sizes) > 1 and sizes[1][0] - least < margin * least
