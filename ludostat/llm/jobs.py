@@ -3,9 +3,11 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ludostat.llm import (language_id, licenses, line_dedup, near_dedup, packing, personal_data,
-                          phrase_index, quality_rules, toxicity, warc)
+from ludostat.llm import (embedding_dedup, hard_negatives, language_id, licenses, line_dedup,
+                          near_dedup, packing, personal_data, phrase_index, quality_rules,
+                          ranked_search, toxicity, warc)
 from ludostat.sources.tables import read_table
 
 
@@ -54,3 +56,19 @@ def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     return warc.archive_round_trip(read_table(spark, root, "pages"))
+
+
+def hard_negatives_report(spark: SparkSession, root: str) -> DataFrame:
+    """Negatives for every fiftieth vector; every seventh takes the next label first."""
+    vectors = read_table(spark, root, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    return ranked_search.rank_documents(read_table(spark, root, "documents"),
+                                        read_table(spark, root, "benchmark"))
+
+
+def near_copies_of_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return embedding_dedup.near_copies(read_table(spark, root, "embeddings"))
