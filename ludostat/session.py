@@ -9,9 +9,15 @@ checkpoint directory so later jobs in the session agree on it.
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders to remove at the end of each open ``discard_tables`` block, innermost last.
+_discarded: ContextVar[tuple[list[str], ...]] = ContextVar("discarded", default=())
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables of this session."""
@@ -36,13 +42,39 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared work folder and read it back.
 
     The result has no lineage to recompute after a lost executor, and unlike
-    an uncached ``checkpoint()`` the plan runs once.
+    an uncached ``checkpoint()`` the plan runs once.  With ``keep``, the table
+    outlives the innermost :func:`discard_tables` block.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
+    for paths in _discarded.get()[:-1 if keep else None][-1:]:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this job has made itself, on whatever file system it is."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+@contextmanager
+def discard_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes in this block when it ends.
+
+    What the block returns must not read them: materialize it with ``keep``.
+    """
+    paths: list[str] = []
+    token = _discarded.set((*_discarded.get(), paths))
+    try:
+        yield
+    finally:
+        _discarded.reset(token)
+        for path in paths:
+            delete_folder(spark, path)
