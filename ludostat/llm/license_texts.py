@@ -2,7 +2,8 @@
 
 ``<<optional>>`` and ``<<end>>`` enclose wording that may be missing.
 ``<<NAME:LEAST-MOST:PATTERN>>`` stands for so many words that each match the
-pattern; the words that it takes fill ``{NAME}`` in the label.
+pattern; the words that it takes fill ``{NAME}`` in the label.  Names of works and
+holders may have up to 12 words.
 """
 
 PHRASES = {
@@ -32,7 +33,10 @@ Permission to use, copy, modify, and<<optional>>/or<<end>> distribute this softw
 purpose with or without fee is hereby granted, provided that the above copyright notice and this
 permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<holder:1-12:.+>>
 DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
-MERCHANTABILITY AND FITNESS.
+MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<holder:1-12:.+>> BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING
+OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 
 _BSD_START = """
@@ -53,7 +57,12 @@ permission.
 _BSD_END = """
 THIS SOFTWARE IS PROVIDED BY <<holder:2-12:.+>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
-PARTICULAR PURPOSE ARE DISCLAIMED.
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<holder:2-12:.+>> BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
 #: Pairs of a label and the wording that earns it.

@@ -1,11 +1,9 @@
 """Near-duplicate documents by BagMinHash bands and exact overlap of word runs."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,13 +12,11 @@ from ludostat.llm.bag_minhash import bag_minhash
 from ludostat.llm.frames import map_texts
 from ludostat.llm.words import hash_shingles, hash_words, mix
 from ludostat.operators.identity import connected_components
-from ludostat.session import materialize
+from ludostat.session import discard_tables, materialize
 
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 32, 4
+BANDS, BAND_ROWS = 21, 6
 _BATCH_RUNS = 200_000
-#: Sizes of one class differ by less than this factor.
-_SIZE_STEP = 1.02
 
 
 def _bands(bags: list[np.ndarray]) -> list[list[int]]:
@@ -101,6 +97,11 @@ def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     return named.join(split.filter("a != b").select("bucket"), "bucket", "left_semi")
 
 
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Whether texts of so many runs can be similar."""
+    return F.least(a, b) >= similarity * F.greatest(a, b)
+
+
 def _across_classes(mixed: DataFrame, similarity: float, turn: int, picks: int = 4) -> DataFrame:
     """Pairs of classes' members that share a bucket: each against a few picked ones.
 
@@ -114,8 +115,7 @@ def _across_classes(mixed: DataFrame, similarity: float, turn: int, picks: int =
               .select("bucket", F.col("p.doc_id").alias("dst"), F.col("p.n_runs").alias("_runs"),
                       F.col("p.component").alias("_component")))
     return (mixed.join(picked, "bucket").filter(
-        (F.col("component") != F.col("_component"))
-        & (F.least("n_runs", "_runs") >= similarity * F.greatest("n_runs", "_runs")))
+        (F.col("component") != F.col("_component")) & _alike("n_runs", "_runs", similarity))
         .select(F.greatest("doc_id", "dst").alias("src"), F.least("doc_id", "dst").alias("dst"))
         .distinct())
 
@@ -150,40 +150,30 @@ def _run_counts(texts: DataFrame, slots: int = 1 << 21) -> np.ndarray:
 def _rare_runs(texts: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
     """The runs by which similar texts find each other, rarest first.
 
-    Texts of ``a`` and ``b`` runs are similar if they share ``share * (a + b)``
-    of them, so the rarest run that they share has at least as many after it
-    in both.  ``rest`` counts a run and those after it.  A text stands once in
-    its own class of sizes, as the smaller one of a pair, and as the ``larger``
-    one in every class that can hold a smaller partner.  Runs of one text alone are left out.
+    ``rest`` counts a run and the more frequent ones after it.  Similar texts share at least
+    ``similarity`` times the runs of either, so the rarest run that they share has as
+    many after it in both.  Runs of one text alone are left out.
     """
-    share, step = similarity / (1 + similarity), math.log(_SIZE_STEP)
     schema = StructType([texts.schema["doc_id"], texts.schema["component"], *StructType.fromDDL(
-        "key long, size long, rest long, larger boolean")])
+        "key long, size long, rest long")])
     arrow = to_arrow_schema(schema)
 
     def keys_of(text):
         runs = _run_set(text)
-        size, often = len(runs), counts[(runs % np.uint64(len(counts))).astype(np.int64)]
+        often = counts[(runs % np.uint64(len(counts))).astype(np.int64)]
         order = np.lexsort((runs, often))
-        runs, often, rest = runs[order], often[order], size - np.arange(size)
-        own = math.floor(math.log(size) / step)
-        least = similarity * size * (1 - 1e-9)
-        roles = [(own, size, False)] + [
-            (k, max(least, math.exp(k * step) * (1 - 1e-9)), True)
-            for k in range(math.floor(math.log(max(least, 1)) / step), own + 1)]
-        for k, other, larger in roles:
-            kept = (rest >= share * (size + other) - 1e-6) & (often > 1)
-            yield mix(runs[kept] + np.uint64(k)).view(np.int64), size, rest[kept], larger
+        runs, often, rest = runs[order], often[order], len(runs) - np.arange(len(runs))
+        kept = (rest >= similarity * len(runs) - 1e-6) & (often > 1)
+        return runs[kept].view(np.int64), rest[kept], len(runs)
 
     def run(batches):
         for batch in batches:
             rows, held = [], 0
             texts = batch.column(2).to_pylist()
             for i, text in enumerate(texts):
-                for keys, size, rest, larger in keys_of(text):
-                    n = len(keys)
-                    rows.append((np.full(n, i), keys, np.full(n, size), rest, np.full(n, larger)))
-                    held += n
+                keys, rest, size = keys_of(text)
+                rows.append((np.full(len(keys), i), keys, np.full(len(keys), size), rest))
+                held += len(keys)
                 if held > _BATCH_RUNS or i == len(texts) - 1:
                     at, *columns = map(np.concatenate, zip(*rows))
                     yield pa.RecordBatch.from_arrays(
@@ -203,28 +193,25 @@ def _all_across_classes(texts: DataFrame, similarity: float, block: int = 1000)
     squares of about ``block`` by ``block`` pairs, which tasks share.
     """
     runs = materialize(_rare_runs(texts, _run_counts(texts), similarity), "rare-runs")
-    parts = runs.groupBy("key", "component").agg(
-        F.count_if(~F.col("larger")).alias("n"), F.count_if("larger").alias("m"))
+    parts = runs.groupBy("key", "component").agg(F.count("*").alias("n"))
     keys = (parts.groupBy("key").agg(
-        F.max(F.struct(F.expr("n + m"), "component"))["component"].alias("_main"),
-        F.count("*").alias("_classes"),
-        F.ceil(F.sum("n") / block).alias("_down"), F.ceil(F.sum("m") / block).alias("_across"))
-        .filter("_classes > 1 and _down > 0 and _across > 0").drop("_classes"))
-    shared = materialize(runs.join(keys, "key"), "shared-runs")
+        F.max(F.struct("n", "component"))["component"].alias("_main"), F.count("*").alias("_classes"),
+        F.ceil(F.sum("n") / block).alias("_down"),
+        F.ceil((F.sum("n") - F.max("n")) / block).alias("_across"))
+        .filter("_classes > 1").drop("_classes"))
+    shared = runs.join(keys, "key")
 
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     dealt = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
-    main = F.col("component") == F.col("_main")
-    a = (shared.filter(~F.col("larger")).withColumn("half", main.cast("int"))
-         .withColumn("i", dealt("_down")).withColumn("j", every("_across"))
-         .select("key", "half", "i", "j", F.struct("doc_id", "component", "size", "rest").alias("a")))
-    b = (shared.filter("larger")
-         .withColumn("half", F.explode(F.when(main, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
-         .withColumn("j", dealt("_across")).withColumn("i", every("_down"))
-         .select("key", "half", "i", "j", F.struct("doc_id", "component", "size", "rest").alias("b")))
+    text = F.struct("doc_id", "component", "size", "rest", (F.col("component") == F.col("_main")).alias("main"))
+    a = (shared.withColumn("i", dealt("_down")).withColumn("j", every("_across"))
+         .select("key", "i", "j", text.alias("a")))
+    b = (shared.filter("component != _main").withColumn("j", dealt("_across")).withColumn("i", every("_down"))
+         .select("key", "i", "j", text.alias("b")))
     enough = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    return (a.join(b, ["key", "half", "i", "j"])
-            .filter((F.col("a.component") != F.col("b.component")) & (F.col("a.size") <= F.col("b.size"))
+    return (a.join(b, ["key", "i", "j"])
+            .filter((F.col("a.component") != F.col("b.component"))
+                    & (F.col("a.main") | (F.col("a.doc_id") < F.col("b.doc_id")))
                     & (F.least("a.rest", "b.rest") >= enough))
             .select(F.greatest("a.doc_id", "b.doc_id").alias("src"),
                     F.least("a.doc_id", "b.doc_id").alias("dst")).distinct())
@@ -239,11 +226,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     has texts.  Where buckets still hold several classes, their members are held
     against other picked members, turn by turn, until a turn finds no more
     links.  That joins most of large groups cheaply; then all pairs across the
-    classes left in such buckets that can be similar are compared.  A pair of the least similarity shares none of the bands once in
-    twenty million times, and about thirteen of the 32 on average.
+    classes left in such buckets that can be similar are compared.  A pair of just
+    the least similarity shares one of the 21 bands 998 times in a thousand, a
+    pair of 0.85 always but for one in 25,000.
     Null texts and others without words are copies of each other; rows without a
-    ``doc_id`` are left out.
+    ``doc_id`` are left out.  Intermediate tables are removed at the end.
     """
+    with discard_tables(docs.sparkSession):
+        return materialize(_find_classes(docs, similarity), "near-duplicates", keep=True)
+
+
+def _find_classes(docs: DataFrame, similarity: float) -> DataFrame:
     prints = materialize(fingerprints(docs), "fingerprints")
     copies = prints.groupBy("words_key").agg(F.min("doc_id").alias("first"))
     firsts = copies.select(F.col("first").alias("doc_id"))
@@ -251,11 +244,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                         .dropDuplicates(["doc_id"]).select("doc_id", "n_runs", "bands"), "distinct-texts")
 
     buckets = texts.select("doc_id", "n_runs", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n"))
-    members = materialize(buckets.join(hubs.filter("n > 1"), "bucket"), "buckets")
-    pairs = members.filter("doc_id != dst").select(F.col("doc_id").alias("src"), "dst").distinct()
-    pairs = materialize(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    hubs = buckets.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_runs")).alias("hub"), F.count("*").alias("n"))
+    members = materialize(buckets.join(hubs.filter("n > 1"), "bucket").select(
+        "bucket", "doc_id", "n_runs", F.col("hub.doc_id").alias("dst"), F.col("hub.n_runs").alias("dst_runs")), "buckets")
+    pairs = members.filter((F.col("doc_id") != F.col("dst")) & _alike("n_runs", "dst_runs", similarity))
+    pairs = materialize(pairs.select(F.col("doc_id").alias("src"), "dst").distinct(), "pairs")
+    needed = members.select("doc_id").distinct()
     bodies = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
                          .dropDuplicates(["doc_id"]), "candidate-texts")
     links = materialize(verify_pairs(pairs, bodies, similarity), "links")

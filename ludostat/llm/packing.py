@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludostat.llm.frames import map_texts
 from ludostat.llm.tokens import shared_encoder
-from ludostat.session import materialize
+from ludostat.session import discard_tables, materialize
 
 CAPACITY = 4096
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: binary>>"
@@ -154,7 +154,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = 5
         dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*columns), F.lit(groups)))
         schema = pieces.select(*columns, F.lit(0).cast("long").alias("sequence_id"),
                                F.lit(0).cast("long").alias("offset"), F.lit(True).alias("_loose")).schema
-        result = materialize(dealt.groupBy("_group").applyInPandas(packed(turn), schema), "packed")
+        result = materialize(dealt.groupBy("_group").applyInPandas(packed(turn), schema), "packed", keep=True)
         settled = result if groups == 1 else result.filter("not _loose")
         done = settled if done is None else done.unionByName(settled)
         if groups == 1:
@@ -164,8 +164,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = 5
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Where every piece of every document lies: its sequence and its place there."""
-    return pack_pieces(materialize(token_pieces(docs, tokenizer, capacity).drop("ids"), "pieces"),
-                       capacity)
+    with discard_tables(docs.sparkSession):
+        return pack_pieces(materialize(token_pieces(docs, tokenizer, capacity).drop("ids"), "pieces"),
+                           capacity)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ludostat.llm.words import hash_words
-from ludostat.session import materialize
+from ludostat.session import discard_tables, materialize
 
 WINDOW = 10
 #: Unused positions between two documents, so that no match spans both.
@@ -115,6 +115,11 @@ class Postings:
         return anchors
 
 
+def _stretches(terms: np.ndarray, longest: int) -> list[np.ndarray]:
+    """An item's terms in as few even stretches as it takes, none over ``longest``."""
+    return np.array_split(terms, -(-len(terms) // longest))
+
+
 def _windows(items: list[tuple[str | None, np.ndarray]], size: int) -> dict[int, tuple]:
     """By length: the distinct windows of all items as rows of terms, and their items."""
     rows: dict[int, list] = {}
@@ -132,12 +137,14 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str | None]],
 
     A window is ``window`` consecutive words of an item, or all of a shorter
     one.  An exact hit has all of a window's words in order.  An item is near
-    where all of its words, in any order, stand within ``within`` words of its first one.  ``items`` are pairs
-    of id and text; texts without words match nothing.
+    where all words of a stretch of it, in any order, stand within ``within`` words of the
+    stretch's first one; items are cut into even stretches of at most half as many words.
+    ``items`` are pairs of id and text; texts without words match nothing.
     """
     known = [(i, hash_words(text).view(np.int64)) for i, text in items]
     known = [(i, terms) for i, terms in known if len(terms)]
     windows = _windows(known, window)
+    stretches = [(n, part) for n, (_, terms) in enumerate(known) for part in _stretches(terms, within // 2)]
     id_field = index.schema["doc_ids"].dataType.elementType
     schema = StructType([StructField("doc_id", id_field), *StructType.fromDDL(
         f"segment string, number int, n_words long, hits {_HITS}, near array<string>")])
@@ -158,7 +165,7 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str | None]],
                                           (hits - starts[docs]).tolist()):
                     found.setdefault(doc, {}).setdefault(owner, []).append((at, at + width))
         close: dict[int, set[int]] = {}
-        for number, (_, terms) in enumerate(known):
+        for number, terms in stretches:
             places = lists.places(terms)
             if (places >= 0).all():
                 for at in lists.near(places, within).tolist():
@@ -185,21 +192,26 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     """``doc_id``, ``n_words``, ``hits`` and ``near`` of every document, for ``item_id`` and ``text``.
 
     The index is built once.  Items are sent to it in blocks of about
-    ``block_chars`` characters, so their number is not bounded by memory.
+    ``block_chars`` characters, one after the other, so their number is not bounded by memory.
     Repeated items count once; an item without an id marks words but has no name.
+    The index is removed at the end.
     """
-    index = build_index(docs)
+    with discard_tables(docs.sparkSession):
+        return _search_in_blocks(build_index(docs), items, window, block_chars)
+
+
+def _search_in_blocks(index: DataFrame, items: DataFrame, window: int, block_chars: int) -> DataFrame:
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = int(chars // block_chars) + 1
     numbered = items.withColumn("_block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
-    found = [search_index(index, [tuple(r) for r in numbered.filter(F.col("_block") == b)
-                                  .drop("_block").collect()], window) for b in range(blocks)]
+    every = None
+    for block in range(blocks):
+        held = [tuple(r) for r in numbered.filter(F.col("_block") == block).drop("_block").collect()]
+        found = materialize(search_index(index, held, window), "phrase-hits", keep=True)
+        every = found if every is None else every.unionByName(found)
     if blocks == 1:
-        return found[0].drop("segment", "number")
-    every = materialize(found[0], "phrase-hits")
-    for more in found[1:]:
-        every = every.unionByName(materialize(more, "phrase-hits"))
+        return every.drop("segment", "number")
     return every.groupBy("segment", "number").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.flatten(F.collect_list("hits")).alias("hits"),

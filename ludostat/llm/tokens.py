@@ -15,16 +15,17 @@ class TextEncoder:
     same wherever it stands.  Their words are remembered, about ``limit`` at most;
     other tokenizers encode each text as a whole.  Where case does not count and
     a comma or full stop after a letter is a token of its own, only the bare
-    word is encoded.  Both properties are tried out on a phrase.
+    word is encoded.  Both properties are tried out on a phrase.  Words of over
+    ``longest`` characters are forgotten after each batch, which bounds the bytes remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 800_000):
+    def __init__(self, definition: str, limit: int = 800_000, longest: int = 100):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
-        self.limit, self.model = limit, self.tokenizer.model
+        self.limit, self.longest, self.model = limit, longest, self.tokenizer.model
         self.by_word = self._ids("to be") == self._ids("to") + self._ids("be")
         self.by_stem = self._ids("To, be.") == b"".join(map(self._ids, ("to", ",", "be", "."))) and (
             [t.id for t in self.model.tokenize("be")]
@@ -71,6 +72,9 @@ class TextEncoder:
                 self._learn(bare[k:k + 4000])
             self.known |= {w: b"".join(map(self.known.__getitem__, p)) for w, p in parts.items()}
             yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
+            for word in new.union(bare):
+                if len(word) > self.longest:
+                    del self.known[word]
 
 
 @lru_cache(maxsize=1)

@@ -25,6 +25,11 @@ _RECORDS = ("page_id string, record_type string, refers_to string, url string, "
             "payload_bytes long, payload_digest string, payload binary")
 
 
+def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the place there; Arrow knows Hadoop's ``s3a`` as ``s3``."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
 def _header(first: str, fields: dict[str, object]) -> bytes:
     """A header block; line breaks within values become spaces."""
     lines = [first, *(f"{k}: {re.sub(r'[\r\n]+', ' ', str(v))}" for k, v in fields.items())]
@@ -36,14 +41,17 @@ def make_record(page_id: object, url: str | None, html: str | None, refers_to: o
     """One response as a gzip member of its own, or a revisit without the payload.
 
     ``level`` is gzip's, where 1 takes under half the time of 6 for slightly larger files.
+    A page without an id has no record id either.
     """
     payload = (html or "").encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     block = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8",
                                         "Content-Length": len(payload)})
     fields = {"WARC-Type": "response" if refers_to is None else "revisit",
-              "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Target-URI": url or "",
+              "WARC-Target-URI": url or "",
               "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Payload-Digest": f"sha1:{digest}"}
+    if page_id is not None:
+        fields["WARC-Record-ID"] = f"<urn:page:{page_id}>"
     if refers_to is None:
         block += payload
     else:
@@ -74,13 +82,14 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     Each task writes one file under a name of its own, and only files of tasks
     that finished are returned, so a repeated task leaves no record twice.
     ``folder`` is any place that Arrow's file systems reach from the executors.
+    A page without an id is archived without one, and never revisits another.
     """
     revisits = find_revisits(pages, least_bytes).withColumnRenamed("page_id", "_id")
     rows = (pages.select("page_id", "url", "html")
             .join(revisits, F.col("page_id") == F.col("_id"), "left").drop("_id"))
 
     def write(batches):
-        place, root = fs.FileSystem.from_uri(folder)
+        place, root = _open(folder)
         place.create_dir(root)
         path, length, records = f"{root}/{uuid.uuid4().hex}.warc.gz", 0, 0
         with place.open_output_stream(path, compression=None) as out:
@@ -94,11 +103,22 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     return materialize(rows.mapInArrow(write, _FILES), "archives")
 
 
+def _starts_record(packed: bytes) -> bool:
+    """Whether a gzip member begins with the headers of a WARC record, with type and length."""
+    try:
+        head = zlib.decompressobj(31).decompress(packed, 4096)
+    except zlib.error:
+        return False
+    fields, whole, _ = head.lower().partition(b"\r\n\r\n")
+    return fields.startswith(b"warc/") and b"\r\nwarc-type:" in fields and (
+        not whole or b"\r\ncontent-length:" in fields)
+
+
 def read_members(source: io.RawIOBase, start: int, end: int, chunk: int = 1 << 20) -> Iterator[bytes]:
     """The content of every WARC member that starts from ``start`` up to before ``end``.
 
-    A place that looks like a gzip header counts only if it unpacks to the start
-    of a WARC header.  The last member may run on beyond ``end``.
+    A place that looks like a gzip header counts only if it unpacks to the headers
+    of a WARC record.  The last member may run on beyond ``end``.
     """
     source.seek(start)
     at, data = start, b""
@@ -112,11 +132,7 @@ def read_members(source: io.RawIOBase, start: int, end: int, chunk: int = 1 << 2
         if (found := data.find(MAGIC)) < 0 or at + found >= end:
             return
         at, data = at + found, data[found:]
-        try:
-            valid = zlib.decompressobj(31).decompress(data[:_PROBE], 5) == b"WARC/"
-        except zlib.error:
-            valid = False
-        if not valid:
+        if not _starts_record(data[:_PROBE]):
             at, data = at + 1, data[1:]
             continue
         unpacker, content = zlib.decompressobj(31), []
@@ -145,7 +161,7 @@ def parse_record(content: bytes, with_payload: bool) -> dict[str, object]:
     page = lambda uri: uri and uri.removeprefix("<urn:page:").removesuffix(">")
     is_response = warc["WARC-Type"] == "response"
     return {
-        "page_id": page(warc["WARC-Record-ID"]), "record_type": warc["WARC-Type"],
+        "page_id": page(warc.get("WARC-Record-ID")), "record_type": warc["WARC-Type"],
         "refers_to": page(warc.get("WARC-Refers-To")), "url": warc["WARC-Target-URI"],
         "payload_bytes": len(payload) if is_response else int(fields(http)["Content-Length"]),
         "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode() if is_response
@@ -167,7 +183,7 @@ def read_archives(files: DataFrame, range_bytes: int = 32 << 20, with_payload: b
     def read(batches):
         for batch in batches:
             for path, start in zip(*(c.to_pylist() for c in batch.columns)):
-                place, inner = fs.FileSystem.from_uri(path)
+                place, inner = _open(path)
                 with place.open_input_file(inner) as source:
                     rows, size = [], 0
                     for content in read_members(source, start, start + range_bytes):
@@ -178,7 +194,8 @@ def read_archives(files: DataFrame, range_bytes: int = 32 << 20, with_payload: b
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(read, _RECORDS)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, ranges.count() // 8)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, _RECORDS)
 
 
 def archive_round_trip(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
