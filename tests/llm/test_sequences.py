@@ -1,6 +1,7 @@
 """Packing, phrases and archives: exact round trips."""
 
 import base64
+import gzip
 import hashlib
 import io
 import json
@@ -9,6 +10,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ludostat.llm import packing, warc
 from ludostat.llm.phrase_index import contamination, drop_contaminated, find_phrases
@@ -83,6 +85,30 @@ def test_archives_round_trip(spark):
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_a_page_without_an_id_and_archives_read_by_many_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(i or None, "u", os.urandom(3000).hex()) for i in range(200)],
+                                  "page_id long, url string, html string")
+    files = warc.write_archives(pages.repartition(2), tmp_path.as_uri())
+    found = warc.read_archives(files, range_bytes=5000)
+    assert sorted(int(r.page_id or 0) for r in found.select("page_id").collect()) == list(range(200))
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_only_members_with_record_headers_count():
+    other = gzip.compress(b"WARC/1.1 is the version that this made-up text is about")
+    record = warc.make_record(1, "u", "x", None)
+    assert len(list(warc.read_members(io.BytesIO(other + record + other), 0, 10**6))) == 1
+
+
+def test_items_longer_than_the_distance_are_near_by_stretches(make_docs, spark):
+    words = [f"w{i}" for i in range(150)]
+    swapped = [w for a, b in zip(words[::2], words[1::2]) for w in (b, a)]
+    items = spark.createDataFrame([("long", " ".join(words))], "item_id string, text string")
+    got = [(r.n_near, r.n_hit) for r in contamination(make_docs(" ".join(swapped), "w1 w2"), items).orderBy(
+        "doc_id").collect()]
+    assert got == [(1, 0), (0, 0)]
+
+
 @pytest.mark.parametrize("step", [13, 1000, 10**9])
 def test_every_record_belongs_to_one_range(step):
     packed = [warc.make_record(i, "u", "<p>" + os.urandom(i * 9).hex(), None) for i in range(40)]

@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+from ludostat.llm.license_texts import TEMPLATES
 from ludostat.llm.licenses import Template, find_licenses, license_summary
 from ludostat.llm.line_dedup import drop_repeated_lines, line_dedup_summary
 from ludostat.llm.quality_rules import judge_quality, keep_good_documents
@@ -49,6 +50,14 @@ def test_full_licence_text_with_other_holder(make_docs):
     assert [[f.label for f in r.found] for r in found] == [["mit"], []]
 
 
+def test_an_altered_liability_paragraph_is_no_bsd_licence(make_docs):
+    wording = dict(TEMPLATES)["bsd-2-clause"]
+    text = re.sub("<<mark.*?>>", "", re.sub("<<holder.*?>>", "the authors", wording))
+    altered = text.replace("BE LIABLE FOR ANY", "BE FREED OF ANY")  # made up for the test
+    got = [r.labels for r in license_summary(make_docs(text, altered)).orderBy("doc_id").collect()]
+    assert got == ["bsd-2-clause", ""]
+
+
 def test_quality_signals_match_brute_force(make_docs):
     texts = [*ODD, "a b c d e f a b c d e", "x#y $5 | <b>", PROSE * 3]
     got = by_id(judge_quality(make_docs(*texts)))
