@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ludostat.functions.numeric import ratio_round
 from ludostat.operators.dedupe import first_per_key
+from ludostat.sinks.merge import bucket_of, merge_rows, read_stored
 
 CURRENT_COLUMNS = ["product_id", "platform", "title", "stock", "threshold", "price",
                    "updated_on"]
@@ -31,6 +32,18 @@ def inventory_current(entries: DataFrame) -> DataFrame:
         *CURRENT_COLUMNS)
 
 
+_VERSION = ["product_id", "platform", "updated_on"]
+HISTORY_COLUMNS = ["product_id", "platform", "valid_from", "valid_to", "title", "stock", "threshold",
+                   "price", "is_current"]
+
+
+def _with_periods(versions: DataFrame) -> DataFrame:
+    """Each version with the date of the next one; the latest is current."""
+    nxt = F.lead("updated_on").over(Window.partitionBy("product_id", "platform").orderBy("updated_on"))
+    return (versions.withColumn("valid_from", F.col("updated_on")).withColumn("valid_to", nxt)
+            .withColumn("is_current", F.col("valid_to").isNull()))
+
+
 def inventory_history(entries: DataFrame) -> DataFrame:
     """Every stock statement per entry and date, with the period it was valid.
 
@@ -38,13 +51,20 @@ def inventory_history(entries: DataFrame) -> DataFrame:
     as :func:`inventory_current`; ``valid_to`` is the next statement's date.
     """
     dated = _keyed(entries).filter(F.col("updated_on").isNotNull())
-    versions = first_per_key(dated, ["product_id", "platform", "updated_on"], _latest_first())
-    nxt = F.lead("updated_on").over(Window.partitionBy("product_id", "platform")
-                                    .orderBy("updated_on"))
-    return versions.select(
-        "product_id", "platform", F.col("updated_on").alias("valid_from"),
-        nxt.alias("valid_to"), "title", "stock", "threshold", "price",
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    return _with_periods(first_per_key(dated, _VERSION, _latest_first())).select(*HISTORY_COLUMNS)
+
+
+def merge_inventory_history(entries: DataFrame, path: str, buckets: int = 16) -> DataFrame:
+    """Merge the entries of new inventory files into the history table at ``path``; return it.
+
+    A file that comes late takes its place between earlier and later statements,
+    whose periods follow.  A file sent again changes nothing.  The table is
+    split by game, and only the parts in which something changes are rewritten.
+    """
+    dated = _keyed(entries).filter(F.col("updated_on").isNotNull()).withColumn(
+        "_bucket", bucket_of("product_id", buckets))
+    merge_rows(dated, path, _VERSION, _latest_first(), "_bucket", _with_periods)
+    return read_stored(entries.sparkSession, path, _with_periods(dated).schema).select(*HISTORY_COLUMNS)
 
 
 def stock_statements(entries: DataFrame) -> DataFrame:

@@ -76,16 +76,22 @@ def session_summary(events: DataFrame) -> DataFrame:
         .otherwise("open").alias("ended"))
 
 
-def session_flags(events: DataFrame) -> DataFrame:
-    """Per session token: its day (first LOGIN by line) and funnel flags."""
+def session_flags(events: DataFrame, history: bool = False) -> DataFrame:
+    """Per session token: its day (first LOGIN by line) and funnel flags.
+
+    With ``history`` also every day that it could have counted for so far, and
+    its number of events, which tells later states of a session from earlier ones.
+    """
     s = _session_events(events)
     login = (F.col("action") == "LOGIN") & F.col("ts").isNotNull()
+    more = [F.collect_set(F.when(login, F.to_date("ts"))).alias("days"),
+            F.count("*").alias("events")] if history else []
     return s.groupBy("session_token").agg(
         F.min_by(F.to_date("ts"), F.when(login, F.col("line_no"))).alias("day"),
         F.max(login.cast("int")).alias("logged_in"),
         F.max((F.col("action") == "VIEW_GAME").cast("int")).alias("viewed"),
         F.max((F.col("action") == "ADD_CART").cast("int")).alias("carted"),
-        F.max((F.col("action") == "PURCHASE").cast("int")).alias("purchased"))
+        F.max((F.col("action") == "PURCHASE").cast("int")).alias("purchased"), *more)
 
 
 def conversion_funnel(events: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludostat.operators import inventory
 from ludostat.plans import inputs
+from ludostat.session import work_dir
 from ludostat.sources.inventory_xml import flatten_inventory_xml as flatten
 
 
@@ -17,9 +18,10 @@ def inventory_current(spark: SparkSession, root: str) -> DataFrame:
     return inputs.current_inventory(spark, root)
 
 
-def inventory_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every stock statement with the period it was valid."""
-    return inventory.inventory_history(inputs.inventory_entries(spark, root))
+def inventory_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every stock statement with the period it was valid, merged into the table at ``path``."""
+    return inventory.merge_inventory_history(inputs.inventory_entries(spark, root),
+                                             path or work_dir(spark, "inventory-history"))
 
 
 def low_stock(spark: SparkSession, root: str) -> DataFrame:

@@ -57,6 +57,14 @@ REVIEWS = T.StructType([
     T.StructField("verified", T.BooleanType()),
 ])
 
+#: The fields' names in the shop's own export files, in the order of the schemas.
+SHOP_NAMES = {name: dict(zip(schema.fieldNames(), shop.split())) for name, schema, shop in [
+    ("purchases", SALES, "venta_id fecha cliente_id juego_id plataforma precio cantidad metodo_pago vendedor"),
+    ("shoppers", CUSTOMERS, "cliente_id nombre edad genero distrito email fecha_registro nivel_membresia"),
+    ("games", CATALOG, "juego_id titulo categoria plataformas precio_base desarrollador publicador "
+                       "anio_lanzamiento pegi descripcion tags"),
+    ("reviews", REVIEWS, "resena_id juego_id cliente_id puntuacion titulo comentario fecha util_votos verificada")]}
+
 LOG_LINES = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
@@ -134,6 +142,14 @@ SALES_DOCUMENT = T.StructType([
     T.StructField("review_count", T.LongType()),
 ])
 
+FUNNEL = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("sessions", T.LongType()),
+    T.StructField("viewed", T.LongType()),
+    T.StructField("carted", T.LongType()),
+    T.StructField("purchased", T.LongType()),
+])
+
 LOG_PURCHASES = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("purchases", T.LongType()),

@@ -57,11 +57,21 @@ def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whatever file system it is."""
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this job has made itself, on whatever file system it is."""
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    """Remove a folder that this job has made itself."""
+    files, place = _file_system(spark, path)
+    files.delete(place, True)
 
 
 @contextmanager

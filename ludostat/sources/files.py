@@ -5,6 +5,8 @@ JSON array cannot be split inside a file, so such exports scale with the
 number of files; JSON Lines input (``multi_line=False``) is splittable.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,60 +17,83 @@ from ludostat.session import materialize
 BAD_RECORD = "_bad_record"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             keep_bad: bool = False, multi_line: bool = True) -> DataFrame:
+def _by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path`` by the names in their header; only first lines are read."""
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        header = tuple(spark.read.option("header", True).option("escape", '"').csv(file).columns)
+        found.setdefault(header, []).append(file)
+    return found
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, keep_bad: bool = False,
+             multi_line: bool = True, shop_names: dict[str, str] | None = None) -> DataFrame:
     """Read CSV files with a header line under ``schema``; nothing is inferred.
 
-    Empty fields read as null; other text is kept byte for byte (no trimming).
-    With ``keep_bad`` the raw text of lines that do not fit the schema is kept
+    Columns are found by their name in each file's header, in any order;
+    ``shop_names`` has the names by which the files may call them.  A column that a file lacks is
+    null, and others are left out.  Empty fields read as null; other text is
+    kept byte for byte (no trimming).  With ``keep_bad`` the raw text of lines that do not fit the schema is kept
     in a ``_bad_record`` column (null for good lines) so callers can set them
     aside; otherwise such values read as null.  Quoted values may hold line
     breaks, so each file is one task; exports without any can be split across
     tasks with ``multi_line=False``.
     """
-    read_schema = schema
-    if keep_bad:
-        read_schema = T.StructType(schema.fields + [T.StructField(BAD_RECORD, T.StringType())])
-    return (spark.read.schema(read_schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", BAD_RECORD)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", multi_line)
-            .option("escape", '"')
-            .option("encoding", "UTF-8")
-            .csv(path))
-
-
-def read_sales_csv(spark: SparkSession, path: str, keep_bad: bool = False) -> DataFrame:
+    names = {shop: field for field, shop in (shop_names or {}).items()} | {f: f for f in schema.fieldNames()}
+    wanted = [*schema.fields, *([T.StructField(BAD_RECORD, T.StringType())] if keep_bad else [])]
+    parts = []
+    for header, paths in _by_header(spark, path).items():
+        fields = [T.StructField(names[h], schema[names[h]].dataType) if h in names
+                  else T.StructField(f"_other{i}", T.StringType()) for i, h in enumerate(header)]
+        part = (spark.read.schema(T.StructType(fields + wanted[len(schema):]))
+                .option("header", True)
+                .option("mode", "PERMISSIVE")
+                .option("columnNameOfCorruptRecord", BAD_RECORD)
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
+                .option("multiLine", multi_line)
+                .option("escape", '"')
+                .option("encoding", "UTF-8")
+                .csv(paths))
+        parts.append(part.select(*[F.col(f.name) if f.name in part.columns
+                                   else F.lit(None).cast(f.dataType).alias(f.name) for f in wanted]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], T.StructType(wanted))
+
+
+def read_sales_csv(spark: SparkSession, path: str, keep_bad: bool = False, multi_line: bool = True) -> DataFrame:
     """The till's sales export."""
-    return read_csv(spark, path, schemas.SALES, keep_bad)
+    return read_csv(spark, path, schemas.SALES, keep_bad, multi_line, schemas.SHOP_NAMES["purchases"])
 
 
-def read_customers_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_customers_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The customer export; ``registered_on`` is a ``yyyy-MM-dd`` date."""
-    return read_csv(spark, path, schemas.CUSTOMERS)
+    return read_csv(spark, path, schemas.CUSTOMERS, False, multi_line, schemas.SHOP_NAMES["shoppers"])
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType,
-              multi_line: bool = True) -> DataFrame:
-    """Read JSON under ``schema``: by default files holding one array of objects."""
-    return (spark.read.schema(schema)
-            .option("multiLine", multi_line)
-            .option("encoding", "UTF-8")
-            .option("recursiveFileLookup", True)
-            .json(path))
+def read_json(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True,
+              shop_names: dict[str, str] | None = None) -> DataFrame:
+    """Read JSON under ``schema``: by default files holding one array of objects.
+
+    Fields may have their own name or that of ``shop_names``.
+    """
+    other = {f: shop for f, shop in (shop_names or {}).items() if f != shop}
+    both = T.StructType(schema.fields + [T.StructField(shop, schema[f].dataType) for f, shop in other.items()])
+    found = (spark.read.schema(both)
+             .option("multiLine", multi_line)
+             .option("encoding", "UTF-8")
+             .option("recursiveFileLookup", True)
+             .json(path))
+    return found.select(*[F.coalesce(f, other[f]).alias(f) if f in other else f for f in schema.fieldNames()])
 
 
 def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     """The game catalogue, with list fields as arrays."""
-    return read_json(spark, path, schemas.CATALOG)
+    return read_json(spark, path, schemas.CATALOG, shop_names=schemas.SHOP_NAMES["games"])
 
 
 def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
     """Customer reviews."""
-    return read_json(spark, path, schemas.REVIEWS)
+    return read_json(spark, path, schemas.REVIEWS, shop_names=schemas.SHOP_NAMES["reviews"])
 
 
 def read_log_text(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:

@@ -16,6 +16,7 @@ from ludostat import schemas
 from ludostat.functions.numeric import money_double, ratio_round
 from ludostat.operators.cleaning import SALE_COLUMNS, valid_price, with_sale_fields
 from ludostat.operators.dedupe import first_per_key
+from ludostat.session import folder_exists
 from ludostat.sinks.documents import write_collection
 from ludostat.streaming.common import ORDER, overwrite_table, read_stream, run_available, start
 
@@ -30,14 +31,16 @@ def run_sales_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     First arrival wins: within a batch the earliest row in read order (files by
     name, rows in file order), and never a sale id that an earlier batch wrote.
-    Each batch is a slice of its own, so a batch repeated after a restart
-    replaces its slice.  Files count by name only within a batch; leave
+    Each batch is a slice of its own.  A batch repeated after a restart leaves a
+    finished slice as it is, so streams that follow this table see each sale once.  Files count by name only within a batch; leave
     ``max_files_per_trigger`` unset to take all waiting files together.
     """
     raw = read_stream(spark, source, schemas.SALES, max_files_per_trigger)
     cleaned = with_sale_fields(valid_price(raw), keep=(ORDER,))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if folder_exists(batch.sparkSession, os.path.join(_slice(out, batch_id), "_SUCCESS")):
+            return
         new = first_per_key(batch, ["sale_id"], [F.col(ORDER)])
         if batch_id:
             written = batch.sparkSession.read.schema(schemas.CLEAN_SALES).parquet(
