@@ -12,9 +12,9 @@ CUSTOMER_COLUMNS = ["customer_id", "name", "age", "gender", "district", "email",
                     "registered_on", "tier"]
 
 # Order that picks the surviving row among sales sharing a sale id.
-_SALE_ORDER = ["sale_date", "customer_id", "product_id", "platform", "price", "quantity",
+SALE_ORDER = ["sale_date", "customer_id", "product_id", "platform", "price", "quantity",
                "payment_method", "seller"]
-_CUSTOMER_ORDER = ["name", "age", "gender", "district", "email", "registered_on", "tier"]
+CUSTOMER_ORDER = ["name", "age", "gender", "district", "email", "registered_on", "tier"]
 
 
 def with_sale_fields(sales: DataFrame, keep: tuple = ()) -> DataFrame:
@@ -47,7 +47,7 @@ def ranked_sales(sales: DataFrame, keep: tuple = ()) -> DataFrame:
     ``keep`` are carried along.
     """
     return ranked_per_key(with_sale_fields(valid_price(sales), keep), ["sale_id"],
-                          ascending_nulls_last(_SALE_ORDER))
+                          ascending_nulls_last(SALE_ORDER))
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
@@ -65,5 +65,5 @@ def clean_customers(customers: DataFrame) -> DataFrame:
         "tier": trim_spaces(F.col("tier")),
         "district": trim_spaces(F.col("district")),
     })
-    return first_per_key(trimmed, ["customer_id"], ascending_nulls_last(_CUSTOMER_ORDER)).select(
+    return first_per_key(trimmed, ["customer_id"], ascending_nulls_last(CUSTOMER_ORDER)).select(
         *CUSTOMER_COLUMNS)

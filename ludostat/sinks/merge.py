@@ -23,10 +23,21 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def rewrite_partitions(rows: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet",
-                       **options: str) -> None:
-    """Replace those partitions of the table at ``path`` that ``rows`` has; others keep their files."""
-    (rows.repartition(*by).write.mode("overwrite").format(fmt).options(**options)
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path))
+                       whole: bool = False, **options: str) -> None:
+    """Replace those partitions of the table at ``path`` that ``rows`` has; others keep their files.
+
+    With ``whole``, partitions that ``rows`` doesn't have go.
+    """
+    (rows.write.mode("overwrite").format(fmt).options(**options)
+     .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*by).save(path))
+
+
+def changed_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str], latest_first: Sequence[Column]
+                 ) -> DataFrame:
+    """The rows that a merge of ``batch`` adds to ``stored`` or puts in place of a row there."""
+    old = stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    both = batch.withColumn("_new", F.lit(True)).unionByName(old.withColumn("_new", F.lit(False)))
+    return first_per_key(both, keys, [*latest_first, F.col("_new")]).filter("_new").drop("_new")
 
 
 def merge_rows(batch: DataFrame, path: str, keys: Sequence[str], latest_first: Sequence[Column],
@@ -36,23 +47,15 @@ def merge_rows(batch: DataFrame, path: str, keys: Sequence[str], latest_first: S
     ``latest_first`` orders the rows of a key, stored ones included, so the
     result depends neither on how rows are split into batches nor on their order,
     and a batch merged again changes nothing.  The table is partitioned by the
-    column ``by``, which follows from the keys.  Only partitions that the batch touches are read,
-    and only those whose content changes are written.  ``finish`` adds columns
-    that depend on the other rows of a partition.
+    column ``by``, which follows from the keys.  Only partitions in which a row
+    changes are rewritten.  ``finish`` adds columns that depend on the other rows of a partition.
     """
     spark = batch.sparkSession
     with discard_tables(spark):
-        new = materialize(first_per_key(batch, keys, latest_first), "merge-batch")
-        touched = [r[0] for r in new.select(by).distinct().collect()]
-        old = read_stored(spark, path, finish(new).schema).filter(F.col(by).isin(touched))
-        merged = materialize(finish(first_per_key(
-            new.unionByName(old.select(new.columns)), keys, latest_first)), "merged")
-
-        def digests(rows: DataFrame) -> dict:
-            content = F.bit_xor(F.xxhash64(*merged.columns))
-            return {r[0]: (r[1], r[2]) for r in rows.groupBy(by).agg(F.count("*"), content).collect()}
-
-        before, after = digests(old), digests(merged)
-        changed = [part for part in after if after[part] != before.get(part)]
-        if changed:
-            rewrite_partitions(merged.filter(F.col(by).isin(changed)), path, [by])
+        stored = read_stored(spark, path, finish(batch).schema).select(batch.columns)
+        changed = materialize(changed_rows(batch, stored, keys, latest_first), "changed-rows")
+        parts = [r[0] for r in changed.select(by).distinct().collect()]
+        if parts:
+            kept = stored.filter(F.col(by).isin(parts)).join(changed.select(*keys), list(keys), "left_anti")
+            merged = finish(kept.unionByName(changed)).repartition(by)
+            rewrite_partitions(merged, path, [by])
