@@ -36,6 +36,10 @@ def stock_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stock_files")
 
 
+def supply_terms(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "supply_terms")
+
+
 def sales_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_sales(purchases(spark, root))
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludostat.operators import inventory
+from ludostat.operators import inventory, restock
+from ludostat.operators.learning import demand_forecast
 from ludostat.plans import inputs
 from ludostat.session import work_dir
 from ludostat.sources.inventory_xml import flatten_inventory_xml as flatten
@@ -24,6 +25,18 @@ def inventory_history(spark: SparkSession, root: str, path: str | None = None) -
                                              path or work_dir(spark, "inventory-history"))
 
 
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock count against the previous one less the units sold since."""
+    history = inventory.inventory_history(inputs.inventory_entries(spark, root))
+    return restock.stock_reconciliation(history, inputs.sales_clean(spark, root))
+
+
+def restock_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Units to order per game and platform, from forecast, stock and the best supplier's terms."""
+    current, clean = inputs.current_inventory(spark, root), inputs.sales_clean(spark, root)
+    return restock.restock_recommendations(current, inputs.supply_terms(spark, root), demand_forecast(clean, current))
+
+
 def low_stock(spark: SparkSession, root: str) -> DataFrame:
     """Entries at or below their restock threshold."""
     return inventory.low_stock(inputs.current_inventory(spark, root))

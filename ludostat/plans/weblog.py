@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludostat.operators import logs
+from ludostat.operators import carts, logs
 from ludostat.plans import inputs
 
 
@@ -39,3 +39,8 @@ def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
 def log_sessions_by_gap(spark: SparkSession, root: str) -> DataFrame:
     """Customer sessions split at 30 minutes of inactivity."""
     return logs.sessions_by_gap(inputs.events(spark, root), 30)
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Games put in the web-shop cart and not bought since."""
+    return carts.abandoned_carts(inputs.events(spark, root), inputs.sales_clean(spark, root))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the web-log queries in :mod:`ludostat.plans.weblog`."""
 
+from ludostat.plans.sales_sql import CLEAN_SALES_CTE
+
 LOG_EVENTS_CTE = r"""
 log_tokens AS (
   SELECT line_no, regexp_split_to_array(regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g'),
@@ -68,3 +70,12 @@ n AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts > prev + INTERVAL 30 MINUTE THE
       FROM e)
 SELECT actor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events
 FROM n GROUP BY actor, session"""
+
+ABANDONED_CARTS_SQL = "WITH" + LOG_EVENTS_CTE + "," + CLEAN_SALES_CTE + """
+SELECT actor AS customer_id, subject AS product_id, max(ts) AS carted_at,
+  arg_max(attrs, (ts, line_no))['plataforma'] AS platform,
+  TRY_CAST(arg_max(attrs, (ts, line_no))['precio'] AS DECIMAL(12,2)) AS price, count(DISTINCT ts) AS times_carted
+FROM events WHERE action = 'ADD_CART' AND ts IS NOT NULL AND subject IS NOT NULL AND actor <> 'SISTEMA'
+GROUP BY actor, subject
+HAVING NOT EXISTS (FROM clean_sales s WHERE s.customer_id = actor AND s.product_id = subject
+                   AND s.sale_date >= CAST(max(ts) AS DATE))"""

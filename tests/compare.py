@@ -7,7 +7,8 @@ import decimal
 import duckdb
 from pyspark.sql import Row
 
-SHOP_TABLES = ["purchases", "shoppers", "games", "reviews", "shop_log", "stock_files"]
+SHOP_TABLES = ["purchases", "shoppers", "games", "reviews", "shop_log", "stock_files",
+               "supply_terms"]
 
 
 def normalize(v):
