@@ -89,12 +89,17 @@ def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
         "doc_id", "n_runs", "bands", F.coalesce("component", "doc_id").alias("component"))
 
 
-def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with their ``component``."""
-    named = members.select("bucket", "doc_id", "n_runs").join(
-        classes.select("doc_id", "component"), "doc_id")
-    split = named.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    return named.join(split.filter("a != b").select("bucket"), "bucket", "left_semi")
+def _named(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets with the ``component`` that they belong to by now."""
+    return members.select("bucket", "doc_id", "n_runs").join(classes.select("doc_id", "component"), "doc_id")
+
+
+def _unlinked(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents of all classes that share a bucket with another class."""
+    held = _named(members, classes).select("bucket", "component").distinct()
+    mixed = held.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    shared = held.join(mixed, "bucket", "left_semi").select("component").distinct()
+    return classes.join(shared, "component", "left_semi").select("doc_id", "component")
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
@@ -102,22 +107,27 @@ def _alike(a: str, b: str, similarity: float) -> Column:
     return F.least(a, b) >= similarity * F.greatest(a, b)
 
 
-def _across_classes(mixed: DataFrame, similarity: float, turn: int, picks: int = 4) -> DataFrame:
+def _across_classes(members: DataFrame, classes: DataFrame, similarity: float, turn: int,
+                    picks: int = 4) -> DataFrame:
     """Pairs of classes' members that share a bucket: each against a few picked ones.
 
-    Every turn picks up to ``picks`` members of each bucket anew by a hash, so
-    the pairs grow with the members of a bucket and not with their square.
+    Every turn picks up to ``picks`` members of each bucket anew by a hash.  The
+    class of the first one, mostly the bucket's largest, is not held against the picks,
+    so the pairs grow with what is still apart from it.
     """
+    named = _named(members, classes)
     slot = F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.lit(picks))
-    picked = (mixed.groupBy("bucket", slot.alias("slot"))
-              .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "n_runs",
-                                  "component")).alias("p"))
-              .select("bucket", F.col("p.doc_id").alias("dst"), F.col("p.n_runs").alias("_runs"),
-                      F.col("p.component").alias("_component")))
-    return (mixed.join(picked, "bucket").filter(
-        (F.col("component") != F.col("_component")) & _alike("n_runs", "_runs", similarity))
-        .select(F.greatest("doc_id", "dst").alias("src"), F.least("doc_id", "dst").alias("dst"))
-        .distinct())
+    member = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "n_runs", "component")
+    picked = (named.groupBy("bucket").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"),
+        F.array_compact(F.array(*[F.min(F.when(slot == k, member)) for k in range(picks)])).alias("picked"))
+        .filter("a != b").select(F.col("bucket").alias("_bucket"), "picked"))
+    apart = named.join(picked, (F.col("bucket") == F.col("_bucket"))
+                       & (F.col("component") != F.col("picked")[0]["component"]))
+    return (apart.select("doc_id", "n_runs", "component", F.explode("picked").alias("p"))
+            .filter((F.col("component") != F.col("p.component")) & _alike("n_runs", "p.n_runs", similarity))
+            .select(F.greatest("doc_id", "p.doc_id").alias("src"), F.least("doc_id", "p.doc_id").alias("dst"))
+            .distinct())
 
 
 def _run_set(text: str) -> np.ndarray:
@@ -258,14 +268,14 @@ def _find_classes(docs: DataFrame, similarity: float) -> DataFrame:
     turn, growing = 0, True
     while growing:
         turn += 1
-        mixed = _mixed_buckets(members, classes)
-        more = materialize(verify_pairs(_across_classes(mixed, similarity, turn), bodies, similarity), "links")
+        pairs = _across_classes(members, classes, similarity, turn)
+        more = materialize(verify_pairs(pairs, bodies, similarity), "links")
         growing = not more.isEmpty()
         if growing:
             links = links.unionByName(more)
             classes = materialize(_components(links, texts), "classes")
 
-    apart = materialize(mixed.select("doc_id", "component").distinct(), "unlinked")
+    apart = materialize(_unlinked(members, classes), "unlinked")
     if not apart.isEmpty():
         rest = _all_across_classes(bodies.join(apart, "doc_id"), similarity)
         more = materialize(verify_pairs(rest, bodies, similarity), "links")
