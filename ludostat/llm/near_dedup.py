@@ -1,5 +1,7 @@
 """Near-duplicate documents by BagMinHash bands and exact overlap of word runs."""
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,6 +18,7 @@ from ludostat.session import discard_tables, materialize
 
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 21, 6
+HUBS = 3
 _BATCH_RUNS = 200_000
 
 
@@ -61,11 +64,19 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                      "words_key binary, n_runs long, bands array<long>")
 
 
+@lru_cache(maxsize=128)
+def _bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A text's different word runs and how often it has each; pairs that follow each other share texts."""
+    return np.unique(hash_shingles(hash_words(text)), return_counts=True)
+
+
 def _overlap(texts: tuple[str, str]) -> float:
     """Weighted Jaccard similarity of two texts' bags of word runs."""
-    (a, n), (b, m) = (np.unique(hash_shingles(hash_words(t)), return_counts=True) for t in texts)
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = np.minimum(n[i], m[j]).sum()
+    (a, n), (b, m) = sorted(map(_bag, texts), key=lambda bag: len(bag[0]))
+    if not len(a):
+        return 0.0
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    shared = np.minimum(n, m[at])[b[at] == a].sum()
     return float(shared / (n.sum() + m.sum() - shared))
 
 
@@ -89,14 +100,10 @@ def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
         "doc_id", "n_runs", "bands", F.coalesce("component", "doc_id").alias("component"))
 
 
-def _named(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets with the ``component`` that they belong to by now."""
-    return members.select("bucket", "doc_id", "n_runs").join(classes.select("doc_id", "component"), "doc_id")
-
-
 def _unlinked(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The documents of all classes that share a bucket with another class."""
-    held = _named(members, classes).select("bucket", "component").distinct()
+    held = (members.select("bucket", "doc_id").join(classes.select("doc_id", "component"), "doc_id")
+            .select("bucket", "component").distinct())
     mixed = held.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     shared = held.join(mixed, "bucket", "left_semi").select("component").distinct()
     return classes.join(shared, "component", "left_semi").select("doc_id", "component")
@@ -107,29 +114,6 @@ def _alike(a: str, b: str, similarity: float) -> Column:
     return F.least(a, b) >= similarity * F.greatest(a, b)
 
 
-def _across_classes(members: DataFrame, classes: DataFrame, similarity: float, turn: int,
-                    picks: int = 4) -> DataFrame:
-    """Pairs of classes' members that share a bucket: each against a few picked ones.
-
-    Every turn picks up to ``picks`` members of each bucket anew by a hash.  The
-    class of the first one, mostly the bucket's largest, is not held against the picks,
-    so the pairs grow with what is still apart from it.
-    """
-    named = _named(members, classes)
-    slot = F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), F.lit(picks))
-    member = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "n_runs", "component")
-    picked = (named.groupBy("bucket").agg(
-        F.min("component").alias("a"), F.max("component").alias("b"),
-        F.array_compact(F.array(*[F.min(F.when(slot == k, member)) for k in range(picks)])).alias("picked"))
-        .filter("a != b").select(F.col("bucket").alias("_bucket"), "picked"))
-    apart = named.join(picked, (F.col("bucket") == F.col("_bucket"))
-                       & (F.col("component") != F.col("picked")[0]["component"]))
-    return (apart.select("doc_id", "n_runs", "component", F.explode("picked").alias("p"))
-            .filter((F.col("component") != F.col("p.component")) & _alike("n_runs", "p.n_runs", similarity))
-            .select(F.greatest("doc_id", "p.doc_id").alias("src"), F.least("doc_id", "p.doc_id").alias("dst"))
-            .distinct())
-
-
 def _run_set(text: str) -> np.ndarray:
     """A text's bag of word runs as a set: a repeated run is hashed with its number."""
     runs = np.sort(hash_shingles(hash_words(text)))
@@ -231,11 +215,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """``doc_id``, ``class_id`` (the smallest document of its class) and ``class_size``.
 
     Texts of the same words are one from the start.  Distinct texts that share a
-    band's hash are candidates: each is held against the smallest document of
-    the bucket, which links a group of any size by as many comparisons as it
-    has texts.  Where buckets still hold several classes, their members are held
-    against other picked members, turn by turn, until a turn finds no more
-    links.  That joins most of large groups cheaply; then all pairs across the
+    band's hash are candidates: each is held against a few hubs of the bucket, the
+    first of its texts in some fixed random orders.  A group's buckets mostly have the same hubs, so this links
+    a group of any size by few comparisons for each text.  Then all pairs across the
     classes left in such buckets that can be similar are compared.  A pair of just
     the least similarity shares one of the 21 bands 998 times in a thousand, a
     pair of 0.85 always but for one in 25,000.
@@ -254,27 +236,19 @@ def _find_classes(docs: DataFrame, similarity: float) -> DataFrame:
                         .dropDuplicates(["doc_id"]).select("doc_id", "n_runs", "bands"), "distinct-texts")
 
     buckets = texts.select("doc_id", "n_runs", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_runs")).alias("hub"), F.count("*").alias("n"))
-    members = materialize(buckets.join(hubs.filter("n > 1"), "bucket").select(
-        "bucket", "doc_id", "n_runs", F.col("hub.doc_id").alias("dst"), F.col("hub.n_runs").alias("dst_runs")), "buckets")
-    pairs = members.filter((F.col("doc_id") != F.col("dst")) & _alike("n_runs", "dst_runs", similarity))
-    pairs = materialize(pairs.select(F.col("doc_id").alias("src"), "dst").distinct(), "pairs")
+    member = lambda k: F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("order"), "doc_id", "n_runs"))
+    hubs = buckets.groupBy("bucket").agg(F.array(*map(member, range(HUBS))).alias("hubs"), F.count("*").alias("n"))
+    members = materialize(buckets.join(hubs.filter("n > 1").drop("n"), "bucket"), "buckets")
+    pairs = members.select("doc_id", "n_runs", F.explode("hubs").alias("hub")).filter(
+        (F.col("doc_id") != F.col("hub.doc_id")) & _alike("n_runs", "hub.n_runs", similarity))
+    pairs = materialize(pairs.select(F.greatest("doc_id", "hub.doc_id").alias("src"),
+                                     F.least("doc_id", "hub.doc_id").alias("dst")).distinct(), "pairs")
     needed = members.select("doc_id").distinct()
     bodies = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
                          .dropDuplicates(["doc_id"]), "candidate-texts")
     links = materialize(verify_pairs(pairs, bodies, similarity), "links")
     classes = materialize(_components(links, texts), "classes")
 
-    turn, growing = 0, True
-    while growing:
-        turn += 1
-        pairs = _across_classes(members, classes, similarity, turn)
-        more = materialize(verify_pairs(pairs, bodies, similarity), "links")
-        growing = not more.isEmpty()
-        if growing:
-            links = links.unionByName(more)
-            classes = materialize(_components(links, texts), "classes")
-
     apart = materialize(_unlinked(members, classes), "unlinked")
     if not apart.isEmpty():
         rest = _all_across_classes(bodies.join(apart, "doc_id"), similarity)
