@@ -7,6 +7,8 @@ from ludostat.operators import (basket, breakdowns, catalog, customers, document
                                 reports, text_search)
 from ludostat.operators import reviews as review_ops
 from ludostat.plans import inputs
+from ludostat.session import work_dir
+from ludostat.sinks.tables import store
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -24,9 +26,11 @@ def catalog_by_platform(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalog_by_platform(inputs.games(spark, root))
 
 
-def review_stats(spark: SparkSession, root: str) -> DataFrame:
+def review_stats(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Per game mean score, review count and helpful votes."""
-    return review_ops.review_stats(inputs.reviews(spark, root))
+    return store(
+        review_ops.review_stats(inputs.reviews(spark, root)),
+        path or work_dir(spark, "review_stats"))
 
 
 def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -34,9 +38,11 @@ def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
     return inputs.enriched(spark, root)
 
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
+def top_products(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Ten best-selling games by units."""
-    return reports.top_products(inputs.enriched_with_reviews(spark, root))
+    return store(
+        reports.top_products(inputs.enriched_with_reviews(spark, root)),
+        path or work_dir(spark, "top_products"))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from ludostat.operators import inventory, restock
 from ludostat.operators.learning import demand_forecast
 from ludostat.plans import inputs
 from ludostat.session import work_dir
+from ludostat.sinks.tables import store
 from ludostat.sources.inventory_xml import flatten_inventory_xml as flatten
 
 
@@ -14,9 +15,9 @@ def flatten_inventory_xml(spark: SparkSession, root: str) -> DataFrame:
     return flatten(inputs.stock_files(spark, root))
 
 
-def inventory_current(spark: SparkSession, root: str) -> DataFrame:
+def inventory_current(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Current stock per game and platform: the latest statement wins."""
-    return inputs.current_inventory(spark, root)
+    return store(inputs.current_inventory(spark, root), path or work_dir(spark, "inventory-current"))
 
 
 def inventory_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

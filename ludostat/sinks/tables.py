@@ -18,6 +18,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite the Parquet table at ``path`` and return what is stored there."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType,
               columns: Sequence[str] | None = None) -> DataFrame:
     """Read a written Parquet table with its declared schema (partition columns included)."""
