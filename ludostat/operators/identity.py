@@ -35,27 +35,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     jumping), which shortens long chains.  Rounds repeat until no label
     changes; each round's labels are written to the session's shared work
     folder, so lineage stays short and a lost executor recomputes one round.
+    Links may repeat and point either way.
     """
     both = materialize(
         links.select(F.col("src").alias("node"), F.col("dst").alias("other"))
-        .unionByName(links.select(F.col("dst").alias("node"), F.col("src").alias("other")))
-        .distinct(), "component-edges")
+        .unionByName(links.select(F.col("dst").alias("node"), F.col("src").alias("other"))),
+        "component-edges")
     labels = materialize(
         both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")),
         "component-labels")
     while True:
-        via = (both.join(labels.withColumnRenamed("node", "other")
-                         .withColumnRenamed("label", "_l"), "other")
-               .select("node", F.col("_l").alias("label")))
-        proposed = via.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("_old"))
+        via = (both.join(labels.select(F.col("node").alias("other"), "label"), "other")
+               .select("node", "label"))
+        proposed = (own.unionByName(via, allowMissingColumns=True).groupBy("node")
+                    .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
         jumped = (proposed.join(proposed.select(F.col("node").alias("label"),
                                                 F.col("label").alias("_hop")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        new_labels = materialize(jumped, "component-labels")
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+                  .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"))
+        labels = materialize(jumped, "component-labels")
+        if labels.filter(F.col("label") != F.col("_old")).isEmpty():
             return labels.select("node", F.col("label").alias("component"))
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 from builders import customer, customers_df, sale, sales_df
 from ludostat.operators.basket import co_purchased_games
 from ludostat.operators.cleaning import clean_sales
-from ludostat.operators.identity import shopper_identity_groups
+from ludostat.operators.identity import connected_components, shopper_identity_groups
 from ludostat.operators.ranking import count_strictly_less
 
 
@@ -66,3 +66,15 @@ def test_count_strictly_less_with_a_hot_value(spark):
             want = 0 if v is None else sum(
                 1 for w in values if w is not None and (w > v if descending else w < v))
             assert got[i] == want
+
+
+def test_components_of_repeated_links_in_both_directions(spark):
+    rng = random.Random(3)
+    links = [(rng.randrange(200), rng.randrange(200)) for _ in range(110)]
+    links += [(b, a) for a, b in links[:40]] + links[:20]
+    want = {n: n for link in links for n in link}
+    for _ in want:
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    found = connected_components(spark.createDataFrame(links, "src long, dst long"))
+    assert sorted(map(tuple, found.collect())) == sorted(want.items())
