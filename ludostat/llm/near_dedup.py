@@ -97,7 +97,17 @@ def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node with the smallest node that it is linked to, directly or not."""
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     return nodes.join(found, "doc_id", "left").select(
-        "doc_id", "n_runs", "bands", F.coalesce("component", "doc_id").alias("component"))
+        "doc_id", F.coalesce("component", "doc_id").alias("component"))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after those that ``links`` connect have become one."""
+    of = lambda name: classes.select(F.col("doc_id").alias(name), F.col("component").alias(f"_{name}"))
+    between = (links.join(of("src"), "src").join(of("dst"), "dst")
+               .select(F.col("_src").alias("src"), F.col("_dst").alias("dst")).distinct())
+    found = connected_components(between).toDF("component", "_whole")
+    return classes.join(found, "component", "left").select(
+        "doc_id", F.coalesce("_whole", "component").alias("component"))
 
 
 def _unlinked(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -230,10 +240,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 def _find_classes(docs: DataFrame, similarity: float) -> DataFrame:
     prints = materialize(fingerprints(docs), "fingerprints")
-    copies = prints.groupBy("words_key").agg(F.min("doc_id").alias("first"))
-    firsts = copies.select(F.col("first").alias("doc_id"))
-    texts = materialize(prints.join(firsts, "doc_id", "left_semi")
-                        .dropDuplicates(["doc_id"]).select("doc_id", "n_runs", "bands"), "distinct-texts")
+    texts = materialize(prints.groupBy("words_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_runs").alias("n_runs"), F.first("bands").alias("bands")),
+        "distinct-texts")
 
     buckets = texts.select("doc_id", "n_runs", F.explode("bands").alias("bucket"))
     member = lambda k: F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("order"), "doc_id", "n_runs"))
@@ -254,11 +263,10 @@ def _find_classes(docs: DataFrame, similarity: float) -> DataFrame:
         rest = _all_across_classes(bodies.join(apart, "doc_id"), similarity)
         more = materialize(verify_pairs(rest, bodies, similarity), "links")
         if not more.isEmpty():
-            classes = materialize(_components(links.unionByName(more), texts), "classes")
+            classes = _merged(classes, more)
 
-    found = (prints.select("doc_id", "words_key").join(copies, "words_key")
-             .join(classes.select(F.col("doc_id").alias("first"), "component"), "first")
-             .select("doc_id", F.col("component").alias("class_id")).distinct())
+    known = texts.join(classes, "doc_id").select("words_key", F.col("component").alias("class_id"))
+    found = prints.select("doc_id", "words_key").join(known, "words_key").select("doc_id", "class_id").distinct()
     sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size"))
     return found.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
 

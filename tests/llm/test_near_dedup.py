@@ -64,3 +64,11 @@ def test_search_across_classes_finds_every_similar_pair(spark):
     for block in (7, 1000):
         pairs = [tuple(r) for r in _all_across_classes(docs, 0.8, block).collect()]
         assert len(wanted) > 500 and wanted <= set(pairs) and len(set(pairs)) == len(pairs)
+
+
+def test_a_repeated_id_joins_the_copies_of_its_texts(spark):
+    rng = random.Random(13)
+    a, b, c = (" ".join(rng.choices("abcdefghijklmnop", k=80)) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (1, b), (2, a), (3, b), (4, c), (4, c), (None, a)], "doc_id long, text string")
+    got = sorted(map(tuple, near_duplicate_classes(docs).collect()))
+    assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
