@@ -65,3 +65,35 @@ def shopper_identity_groups(shoppers: DataFrame) -> DataFrame:
     return (comp.join(sizes, "component")
             .select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"),
                     "group_size"))
+
+
+def customer_masters(shoppers: DataFrame) -> DataFrame:
+    """Every ``customer_id`` with its ``master_id``, the smallest id of the same person."""
+    groups = shopper_identity_groups(shoppers).select("customer_id", F.col("group_id").alias("master_id"))
+    return (shoppers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+            .join(groups, "customer_id", "left")
+            .select("customer_id", F.coalesce("master_id", "customer_id").alias("master_id")))
+
+
+def unify_customers(masters: DataFrame, customers: DataFrame, clean: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per person: the latest known details, and the sales and reviews of all their ids.
+
+    A detail missing from the latest registration comes from the one before it.
+    Sales are summed per id before ids are brought together; a review
+    stored again counts once.  Sales and reviews of unknown ids belong to nobody.
+    """
+    latest = [F.col("registered_on").isNull().alias("undated"), (-F.unix_date("registered_on")).alias("age"), "customer_id"]
+    detail = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct(*latest, F.col(c).alias("value"))))["value"].alias(c)
+    people = masters.join(customers, "customer_id", "left").groupBy("master_id").agg(
+        F.count("*").alias("n_ids"), *map(detail, ["name", "email", "district", "tier"]))
+    bought = (clean.groupBy("customer_id").agg(F.count("*").alias("n"), F.sum("total").alias("spend"),
+                                               F.max("sale_date").alias("last"))
+              .join(masters, "customer_id").groupBy("master_id").agg(
+                  F.sum("n").alias("n_purchases"), F.sum("spend").alias("spend"), F.max("last").alias("last_purchase")))
+    wrote = (reviews.select("customer_id", "review_id").distinct().join(masters, "customer_id")
+             .groupBy("master_id").agg(F.countDistinct("review_id").alias("n_reviews")))
+    return people.join(bought, "master_id", "left").join(wrote, "master_id", "left").select(
+        "master_id", "n_ids", "name", "email", "district", "tier",
+        F.coalesce("n_purchases", F.lit(0).cast("long")).alias("n_purchases"),
+        F.coalesce("spend", F.lit(0)).cast("decimal(28,2)").alias("spend"), "last_purchase",
+        F.coalesce("n_reviews", F.lit(0).cast("long")).alias("n_reviews"))

@@ -2,6 +2,8 @@
 and cross-source comparisons (till vs. inventory, web log vs. sales,
 age ratings vs. customer ages)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,3 +150,30 @@ def log_sales_reconciliation(events: DataFrame, clean: DataFrame) -> DataFrame:
                     "mismatch")
               .otherwise("matched"))
     return out.withColumn("status", status)
+
+
+def till_corrections(sales: DataFrame, read_order: Sequence[str]) -> DataFrame:
+    """Sales recorded again with other content: what changed, by whom, and the money it moved.
+
+    ``sales`` are raw sales with the columns ``read_order``, by which rows follow each
+    other.  Equal rows count once, at their first place, so rows sent
+    again change nothing.  ``changed_fields`` lists the columns whose values differ, null
+    being a value.  A sale is ``voided`` if its last version has no price above 0.
+    Rows without a ``sale_id`` are left out.
+    """
+    fields = [c for c in sales.columns if c not in read_order]
+    versions = (sales.filter(F.col("sale_id").isNotNull()).groupBy(*fields)
+                .agg(F.min(F.struct(*read_order)).alias("_place"))
+                .withColumn("_total", (F.col("price") * F.col("quantity")).cast("decimal(28,2)")))
+    differs = [F.when((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count("*"))), F.lit(c))
+               for c in fields if c != "sale_id"]
+    end = F.struct("_place", "seller", "_total", "price")
+    per = versions.groupBy("sale_id").agg(
+        F.count("*").alias("versions"), F.array_compact(F.array(*differs)).alias("changed_fields"),
+        F.min(end).alias("_first"), F.max(end).alias("_last")).filter("versions > 1")
+    return per.select(
+        "sale_id", "versions", "changed_fields",
+        F.col("_first.seller").alias("first_seller"), F.col("_last.seller").alias("last_seller"),
+        F.col("_first._total").alias("first_total"), F.col("_last._total").alias("last_total"),
+        (F.col("_last._total") - F.col("_first._total")).cast("decimal(28,2)").alias("difference"),
+        (~F.coalesce(F.col("_last.price") > 0, F.lit(False))).alias("voided"))

@@ -58,3 +58,20 @@ SELECT p.sale_id, log_lines, log_total, s.total AS sale_total,
   CASE WHEN s.total IS NULL THEN 'missing_sale'
        WHEN log_total IS NULL OR log_total <> s.total THEN 'mismatch' ELSE 'matched' END AS status
 FROM p LEFT JOIN clean_sales s ON p.sale_id = s.sale_id""")
+
+_VERSION_FIELDS = ["sale_date", "customer_id", "product_id", "platform", "price", "quantity", "payment_method", "seller"]
+
+TILL_CORRECTIONS_SQL = f"""
+WITH placed AS (SELECT *, row_number() OVER () AS place FROM purchases),
+versions AS (SELECT * EXCLUDE (place), min(place) AS place, CAST(price * quantity AS DECIMAL(28,2)) AS total
+             FROM placed GROUP BY ALL),
+per AS (
+  SELECT sale_id, count(*) AS versions,
+    list_filter([{", ".join(f"CASE WHEN count(DISTINCT coalesce(CAST({c} AS VARCHAR), chr(1))) > 1 THEN '{c}' END"
+                            for c in _VERSION_FIELDS)}], lambda x: x IS NOT NULL) AS changed_fields,
+    min(place) AS a, max(place) AS b
+  FROM versions GROUP BY sale_id HAVING count(*) > 1)
+SELECT per.sale_id, versions, changed_fields, f.seller AS first_seller, l.seller AS last_seller,
+  f.total AS first_total, l.total AS last_total, l.total - f.total AS difference,
+  coalesce(l.price <= 0, true) AS voided
+FROM per JOIN versions f ON f.place = a JOIN versions l ON l.place = b"""

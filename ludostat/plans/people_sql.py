@@ -64,3 +64,17 @@ reach(node, start) AS (
 comp AS (SELECT node, min(start) AS group_id FROM reach GROUP BY node)
 SELECT node AS customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM comp"""
+
+UNIFY_CUSTOMERS_SQL = ("WITH RECURSIVE" + CLEAN_SALES_CTE + "," + CLEAN_CUSTOMERS_CTE + ", groups AS ("
+                       + SHOPPER_IDENTITY_GROUPS_SQL + """),
+m AS (SELECT c.customer_id, coalesce(g.group_id, c.customer_id) AS master_id
+      FROM clean_customers c LEFT JOIN groups g USING (customer_id)),
+d AS (SELECT master_id, count(*) AS n_ids, """ + ", ".join(
+    f"first({c} ORDER BY registered_on DESC NULLS LAST, customer_id) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+    for c in ["name", "email", "district", "tier"]) + """
+  FROM m JOIN clean_customers USING (customer_id) GROUP BY master_id),
+s AS (SELECT master_id, count(*) AS n, sum(total) AS spend, max(sale_date) AS last
+      FROM clean_sales JOIN m USING (customer_id) GROUP BY master_id),
+r AS (SELECT master_id, count(DISTINCT review_id) AS n FROM reviews JOIN m USING (customer_id) GROUP BY master_id)
+SELECT master_id, n_ids, name, email, district, tier, coalesce(s.n, 0), coalesce(spend, 0), last, coalesce(r.n, 0)
+FROM d LEFT JOIN s USING (master_id) LEFT JOIN r USING (master_id)""")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludostat.operators import (basket, breakdowns, catalog, customers, documents, inventory,
-                                reports, text_search)
+                                profit, reports, text_search)
 from ludostat.operators import reviews as review_ops
 from ludostat.plans import inputs
 from ludostat.session import work_dir
@@ -172,3 +172,8 @@ def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
 def platform_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Platform share of each month's transactions."""
     return breakdowns.platform_monthly_trend(inputs.enriched_sales_only(spark, root))
+
+
+def profit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gross profit per game and platform, with the number of sales below cost."""
+    return profit.profit_report(inputs.sales_clean(spark, root), inputs.supply_terms(spark, root))

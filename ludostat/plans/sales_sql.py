@@ -283,3 +283,18 @@ g AS (SELECT year, month, platform, count(sale_id) AS n_sales,
       GROUP BY year, month, platform)
 SELECT *, {ratio_sql('n_sales * 100', 'sum(n_sales) OVER (PARTITION BY year, month)', 1)}
   AS share_pct FROM g""")
+
+PROFIT_REPORT_SQL = "WITH" + CLEAN_SALES_CTE + f""",
+terms AS (SELECT product_id, platform, unit_cost FROM supply_terms WHERE lead_time_days >= 0
+  QUALIFY row_number() OVER (PARTITION BY product_id, platform
+    ORDER BY lead_time_days, unit_cost ASC NULLS LAST) = 1),
+per AS (
+  SELECT s.product_id, s.platform, CAST(sum(quantity) AS BIGINT) AS units, sum(total) AS revenue,
+    any_value(unit_cost) AS unit_cost, CAST(sum(quantity) * any_value(unit_cost) AS DECIMAL(28,2)) AS cost,
+    CASE WHEN any_value(unit_cost) IS NOT NULL THEN count(*) FILTER (WHERE price < unit_cost) END AS loss_sales
+  FROM clean_sales s LEFT JOIN terms t ON s.product_id = t.product_id AND s.platform = t.platform
+  WHERE s.product_id IS NOT NULL AND s.platform IS NOT NULL AND quantity IS NOT NULL
+  GROUP BY s.product_id, s.platform)
+SELECT product_id, platform, units, revenue, unit_cost, cost, revenue - cost AS profit,
+  {ratio_sql('(revenue - cost) * 100', 'revenue', 1, 2)} AS margin_pct, loss_sales
+FROM per"""
