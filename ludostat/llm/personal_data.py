@@ -13,6 +13,9 @@ _LOCAL = "A-Za-z0-9._%+-"
 _KEY = "A-Za-z0-9_/+=-"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
+#: Words that end an English street name, and words that begin a Spanish or French one.
+_STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Place|Square|Terrace|Way"
+_STREETS_FIRST = "Calle|Avenida|Av|Jirón|Paseo|Plaza|Rue|Boulevard|Chemin"
 LABELERS = ("check", "context", "gazetteer")
 
 
@@ -46,6 +49,13 @@ KINDS = (
     Kind("secret", rf"(?:\G|(?<![{_KEY}]))(?=[A-Za-z_/+=-]*+[0-9])(?=[0-9_/+=-]*+[A-Za-z])[{_KEY}]{{20,}}+",
          "token|secret|password|passwd|key|bearer", "^(?:AKIA|gh[pousr]_|sk[-_]|xox[abp]-|eyJ)",
          always=False),
+    Kind("local_phone", r"(?<![0-9A-Za-z+./(-])(?<![0-9)][ -])\(?[0-9]{2,5}\)?[ /-](?:[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{6,8})(?![ -]?[0-9])",
+         "tel|phone|call|fax|mobile|telefon|telefono|teléfono|number|reach|contact|ring|at", r"^(?:\(|0)|[ -]555[ -]",
+         always=False),
+    Kind("address", rf"(?<![0-9A-Za-z.,/-])[0-9]{{1,5}}(?: [A-Z][\p{{L}}'-]{{1,30}}){{1,3}} (?:{_STREETS})\b"
+                    rf"|\b(?:{_STREETS_FIRST}) [A-ZÀ-Ý][\p{{L}}'-]{{1,30}}(?: [A-ZÀ-Ý][\p{{L}}'-]{{1,30}}){{0,2}},? [0-9]{{1,5}}\b",
+         "address|lives? (?:at|in)|residence|office|ship to|deliver(?:ed)? to|home|dirección|vive en|at|en",
+         r"(?:Street|Avenue|Road|Lane|Drive|Boulevard)$|^(?:Calle|Avenida|Paseo|Rue) ", always=False),
 )
 
 
@@ -66,6 +76,10 @@ def _passes(kind: Kind, value: Column) -> Column:
         return F.length(digits).between(10, 15)
     if kind.name == "secret":
         return value.rlike("[0-9].*[A-Za-z].*[0-9].*[A-Za-z].*[0-9]")
+    if kind.name == "local_phone":
+        return F.length(digits).between(9, 12) & ~value.rlike("^(?:19|20)[0-9]{2}[ /-]")
+    if kind.name == "address":
+        return ~value.rlike(r"\b(?:0[0-9]*|(?:19|20)[0-9]{2})\b")
     return F.lit(True)
 
 
@@ -110,7 +124,8 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: every proposed span with the labelers' votes.
 
     ``base`` marks spans that always stay: e-mail addresses, IPv4 addresses,
-    card numbers and international phone numbers that pass their checks.
+    card numbers and international phone numbers that pass their checks.  The
+    classifier decides on secrets, phone numbers without a country and street addresses.
     """
     found = [_voted(kind, rank, F.col("_text")) for rank, kind in enumerate(KINDS)]
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))

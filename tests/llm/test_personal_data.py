@@ -25,3 +25,13 @@ def test_secrets_are_added_and_long_runs_are_quick(make_docs):
     assert got[0].spans == "secret:9:49" and got[0].n_email == 0
     assert got[5].spans == ""
     assert personal_data_summary(make_docs()).count() == 0
+
+
+def test_local_phones_and_addresses_need_more_than_their_form(make_docs):
+    rows = ["Call (017) 555-7713 now", "tel. 030 12345678", "She lives at 12 Old Mill Road today", "Vive en Calle Mayor, 7"] * 10
+    rows += ["+7 (499) 555-6503", "4111 1111 1111 1111", "2019 2020 2021", "from 2020-1234-5678 on", "in 2012 Wall Street fell"]
+    got = spans(find_personal_data(make_docs(*rows)))
+    assert got[1] == [("local_phone", 5, 19)] and got[2] == [("local_phone", 5, 17)]
+    assert got[3] == [("address", 13, 29)] and got[4] == [("address", 8, 22)]
+    assert got[41] == [("phone", 0, 17)] and got[42] == [("card", 0, 19)]
+    assert got[43] == got[44] == got[45] == []
