@@ -16,6 +16,10 @@ from ludostat.session import discard_tables, materialize
 WINDOW = 10
 #: Unused positions between two documents, so that no match spans both.
 GAP = 64
+#: Spark decodes a row group of long lists as a whole, so small ones bound a task's memory.
+#: Parquet looks at a group's size after 100 rows unless told to do so after each.
+ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1,
+              "parquet.page.size.row.check.max": 1}
 _HITS = "array<struct<item: string, start: long, end: long>>"
 
 
@@ -60,7 +64,7 @@ def build_index(docs: DataFrame, segment_words: int = 250_000) -> DataFrame:
         if ids:
             yield segment(ids, texts)
 
-    return materialize(docs.select("doc_id", "text").mapInArrow(index, schema), "phrase-index")
+    return materialize(docs.select("doc_id", "text").mapInArrow(index, schema), "phrase-index", **ROW_GROUPS)
 
 
 class Postings:

@@ -10,9 +10,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
-from ludostat.llm import packing, warc
+from ludostat.llm import packing, phrase_index, warc
 from ludostat.llm.phrase_index import contamination, drop_contaminated, find_phrases
 
 
@@ -116,3 +117,12 @@ def test_every_record_belongs_to_one_range(step):
     found = [warc.parse_record(m, False)["page_id"] for at in range(0, len(data), step)
              for m in warc.read_members(io.BytesIO(data), at, at + step, 2000)]
     assert found == [str(i) for i in range(40)]
+
+
+def test_phrase_index_is_stored_in_small_row_groups(spark):
+    docs = spark.range(0, 40, 1, 1).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 100000), i -> hash(i, id))) AS text")
+    index = phrase_index.build_index(docs, segment_words=100_000)
+    groups = [parquet.ParquetFile(file.removeprefix("file://")).metadata for file in index.inputFiles()]
+    assert index.count() == 40
+    assert max(g.row_group(i).total_byte_size for g in groups for i in range(g.num_row_groups)) < 16 << 20
