@@ -82,3 +82,16 @@ def test_log_stream_counts_equal_batch_counts(spark, scratch):
     got = {r.customer_id: r.purchases for r in log_streams.run_stream_log_purchases(
         spark, src, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), 1).collect()}
     assert got == {"C0": 3, "C1": 4, "C2": 3}
+
+
+def test_state_is_split_by_cores_and_the_session_keeps_its_setting(spark, scratch):
+    src, ckpt = os.path.join(scratch, "src"), os.path.join(scratch, "ckpt")
+    arrive(spark, src, 1, log_df(spark, ["[2024-03-01 10:00:00] INFO C1 PURCHASE V1"]))  # a made-up line
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1000)
+    try:
+        log_streams.run_stream_log_purchases(spark, src, os.path.join(scratch, "out"), ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(os.listdir(os.path.join(ckpt, "state", "0"))) <= 2 * spark.sparkContext.defaultParallelism + 1
