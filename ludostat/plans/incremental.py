@@ -34,6 +34,7 @@ from ludostat.plans.etl import RawSources, read_enriched, table
 from ludostat.plans.publish import REPORT_COLLECTIONS, publish_frames
 from ludostat.plans.report_job import read_report, run_reports
 from ludostat.session import discard_tables, materialize
+from ludostat.sinks.documents import PACKED
 from ludostat.sinks.merge import bucket_of, changed_rows, merge_rows, read_stored, rewrite_partitions
 from ludostat.sinks.tables import write_csv, write_table
 from ludostat.sources import files
@@ -175,7 +176,7 @@ def _write_sales(store: _Store, run: int, etl_root: str, collections_root: str)
         rewrite_partitions(wide, table(etl_root, "enriched_sales"), ["year", "month"], whole=whole)
         docs = sales_documents(wide).withColumns({"_year": F.col("year"), "_month": F.col("month")})
         rewrite_partitions(docs, os.path.join(collections_root, "ventas_procesadas"), ["_year", "_month"], "json", whole,
-                           ignoreNullFields="false", encoding="UTF-8")
+                           ignoreNullFields="false", encoding="UTF-8", **PACKED)
 
 
 def incremental_refresh(spark: SparkSession, deliveries: dict[str, RawSources], out_root: str, run_at: datetime,
