@@ -1,18 +1,23 @@
-"""Toxicity: a convolutional text classifier with hashed word embeddings, trained in numpy."""
+"""Toxicity: a convolutional text classifier with hashed word embeddings, trained on parts of the texts at once."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.llm.frames import map_texts
-from ludostat.llm.words import split_words
+from ludostat.llm.words import hash_words
+from ludostat.session import discard_tables, materialize
 
 BUCKETS = 1 << 18
 PREFIXES = range(4, 9)
 WIDTHS = (1, 2, 3)
+#: Filters of each width.
+FILTERS = 8
 #: Letters by which a text's own spelling tells what it is written in.
 LETTERS = {"de": "äöüß", "es": "ñáíóú", "fr": "éèêçàù"}
 
@@ -24,11 +29,10 @@ def language_group(text: str | None) -> str:
     return best if counts[best] else "other"
 
 
-def word_features(word: bytes) -> list[int]:
-    """Buckets of a word and of its beginnings that more letters follow; 0 where it is short."""
-    letters = word.decode()
-    parts = [word, *(f"{letters[:k]}+".encode() if len(letters) > k else b"" for k in PREFIXES)]
-    return [xxhash.xxh3_64_intdigest(p) % (BUCKETS - 1) + 1 if p else 0 for p in parts]
+def word_features(text: str | None) -> np.ndarray:
+    """A row per word: buckets of the word and of its beginnings that more letters follow, else 0."""
+    hashes = hash_words(text, starts=PREFIXES)
+    return np.where(hashes, hashes % np.uint64(BUCKETS - 1) + np.uint64(1), 0).astype(np.int32)
 
 
 @dataclass
@@ -57,155 +61,209 @@ class TextCnn:
             places.append((width, at))
         return np.concatenate(values), places
 
-    def odds(self, vectors: np.ndarray) -> float:
-        return float(self.pool(vectors)[0] @ self.output + self.bias) if len(vectors) else self.bias
-
-    def score(self, odds: float, group: str) -> float:
-        """Chance from 0 to 1 with the group's cut at one half."""
-        shifted = odds - self.cuts.get(group, self.cuts.get("all", 0.0))
+    def vectors(self, features: np.ndarray) -> np.ndarray:
+        """Each word's vector."""
+        return sum(self.embeddings[column] for column in features.T)
+
+    def to_rows(self) -> np.ndarray:
+        """All that training changes: the embeddings, then the other numbers in rows as wide."""
+        rest = np.concatenate([*map(np.ravel, (*self.filters.values(), *self.biases.values())), self.output, [self.bias]])
+        dims = self.embeddings.shape[1]
+        return np.vstack([self.embeddings, np.pad(rest, (0, -len(rest) % dims)).reshape(-1, dims)])
+
+    @staticmethod
+    def from_rows(rows: np.ndarray) -> "TextCnn":
+        """The model of which :meth:`to_rows` makes ``rows``."""
+        dims, rest = rows.shape[1], rows[BUCKETS:].astype(np.float32).ravel()
+        shapes = [*((w, dims, FILTERS) for w in WIDTHS), *((FILTERS,) for _ in WIDTHS), (FILTERS * len(WIDTHS),)]
+        ends = np.cumsum([np.prod(shape) for shape in shapes])
+        cut = [part.reshape(shape).copy() for part, shape in zip(np.split(rest, ends), shapes)]
+        filters, biases = (dict(zip(WIDTHS, cut[i:])) for i in (0, len(WIDTHS)))
+        return TextCnn(rows[:BUCKETS].astype(np.float32), filters, biases, cut[-1], float(rest[ends[-1]]))
+
+    def odds(self, text: str | None) -> float:
+        features = word_features(text)
+        return float(self.pool(self.vectors(features))[0] @ self.output + self.bias) if len(features) else self.bias
+
+    def score(self, text: str | None) -> float:
+        """Chance from 0 to 1 with the cut of the text's language group at one half."""
+        shifted = self.odds(text) - self.cuts.get(language_group(text), self.cuts.get("all", 0.0))
         return float(1 / (1 + np.exp(-np.clip(shifted, -30, 30))))
 
 
-def _start(texts: list[np.ndarray], labels: np.ndarray, dims: int, filters: int) -> TextCnn:
-    """A model whose first embedding dimension says how unevenly a feature is spread."""
+def _start(seen: np.ndarray, texts: int, toxic: int, dims: int = 8) -> TextCnn:
+    """A model whose first embedding dimension says how unevenly a feature is spread.
+
+    ``seen`` counts, for labels 0 and 1, the texts with each feature.  The same shares of more texts
+    give the same start.
+    """
     rng = np.random.default_rng(0)
-    seen = np.zeros((2, BUCKETS))
-    for features, label in zip(texts, labels):
-        seen[label, np.unique(features)] += 1
-    expected = seen.sum(axis=0) * labels.mean()
+    expected = seen.sum(axis=0) * (toxic / max(texts, 1))
     embeddings = rng.normal(0, 0.01, (BUCKETS, dims)).astype(np.float32)
-    embeddings[:, 0] = np.clip((seen[1] - expected) / np.sqrt(expected + 1) / 10, -1, 3)
+    embeddings[:, 0] = np.clip((seen[1] - expected) / np.sqrt((expected + 1) * max(texts, 5000) / 50), -1, 3)
     embeddings[0] = 0
-    weights = {w: rng.normal(0, 0.1, (w, dims, filters)).astype(np.float32) for w in WIDTHS}
+    weights = {w: rng.normal(0, 0.1, (w, dims, FILTERS)).astype(np.float32) for w in WIDTHS}
     for kernel in weights.values():
         kernel[:, 0] = np.abs(kernel[:, 0]) + 0.2
-    return TextCnn(embeddings, weights, {w: np.full(filters, -0.2, np.float32) for w in WIDTHS},
-                   np.full(filters * len(WIDTHS), 0.1, np.float32), -1.0)
-
-
-def train(texts: list[np.ndarray], labels: np.ndarray, dims: int = 8, filters: int = 8,
-          epochs: int = 4, rate: float = 0.02) -> TextCnn:
-    """Stochastic gradient descent; the gradient reaches only the words that filters picked."""
-    model = _start(texts, labels, dims, filters)
-    order = np.random.default_rng(1)
-    for _ in range(epochs):
-        for i in order.permutation(len(texts)):
-            features = texts[i]
-            if not len(features):
-                continue
-            vectors = model.embeddings[features].sum(axis=1)
-            pooled, places = model.pool(vectors)
-            error = 1 / (1 + np.exp(-np.clip(pooled @ model.output + model.bias, -30, 30))) - labels[i]
-            back = np.where(pooled > 0, error * model.output, 0).astype(np.float32)
-            model.output -= rate * error * pooled
-            model.bias -= rate * error
-            for k, (width, at) in enumerate(places):
-                slope = back[k * filters:(k + 1) * filters]
-                model.biases[width] -= rate * slope
-                for j in range(width):
-                    inside = at + j < len(features)
-                    word = np.where(inside, at + j, 0)
-                    kernel = model.filters[width][j].copy()
-                    model.filters[width][j] -= rate * (vectors[word] * (slope * inside)[:, None]).T
-                    change = (rate * (kernel * slope * inside).T)[:, None, :]
-                    np.subtract.at(model.embeddings, features[word], change)
-            model.embeddings[0] = 0
-    return model
+    return TextCnn(embeddings, weights, {w: np.full(FILTERS, -0.2, np.float32) for w in WIDTHS},
+                   np.full(FILTERS * len(WIDTHS), 0.1, np.float32), -1.0)
+
+
+def take_step(model: TextCnn, features: np.ndarray, label: int, rate: float = 0.02) -> None:
+    """One step of gradient descent on one text; it reaches only the words that filters picked."""
+    if not len(features):
+        return
+    vectors = model.vectors(features)
+    pooled, places = model.pool(vectors)
+    error = 1 / (1 + np.exp(-np.clip(pooled @ model.output + model.bias, -30, 30))) - label
+    back = np.where(pooled > 0, error * model.output, 0).astype(np.float32)
+    model.output -= rate * error * pooled
+    model.bias -= rate * error
+    for k, (width, at) in enumerate(places):
+        slope = back[k * FILTERS:(k + 1) * FILTERS]
+        model.biases[width] -= rate * slope
+        for j in range(width):
+            inside = at + j < len(features)
+            word = np.where(inside, at + j, 0)
+            kernel = model.filters[width][j].copy()
+            model.filters[width][j] -= rate * (vectors[word] * (slope * inside)[:, None]).T
+            change = (rate * (kernel * slope * inside).T)[:, None, :]
+            np.subtract.at(model.embeddings, features[word], change)
+    model.embeddings[0] = 0
+
+
+def _sums(examples: DataFrame, compute: Callable[[Iterator[tuple[str, int, int]]], np.ndarray], columns: int
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the tables of whole numbers that ``compute`` makes of each task's texts.
+
+    Returns the numbers of the rows that are not all 0, and these rows.
+    """
+    names = [f"c{i}" for i in range(columns)]
+
+    def run(batches):
+        table = compute(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        used = np.flatnonzero(table.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, table[used].T)], names=["row", *names])
 
+    found = (examples.select("text", "toxic", "_part")
+             .mapInArrow(run, "row long, " + ", ".join(f"{n} long" for n in names))
+             .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
+    return found["row"].to_numpy(np.int64), found[names].to_numpy(np.int64)
 
-def calibrate(model: TextCnn, odds: np.ndarray, labels: np.ndarray, groups: np.ndarray,
-              least: int = 20) -> None:
-    """Set each group's cut where most texts fall on the right side.
+
+def count_features(examples: DataFrame) -> np.ndarray:
+    """For labels 0 and 1, the number of texts with each feature."""
+    def count(rows):
+        seen = np.zeros((BUCKETS, 2), np.int64)
+        for text, toxic, _ in rows:
+            seen[np.unique(word_features(text)), toxic] += 1
+        return seen
+
+    seen = np.zeros((BUCKETS, 2))
+    at, counts = _sums(examples, count, 2)
+    seen[at] = counts
+    return seen.T
+
+
+def train_pass(examples: DataFrame, model: TextCnn, unit: float = 2.0**-24) -> TextCnn:
+    """Learn from every text once: each part trains a copy of the model, and their changes are averaged.
+
+    An embedding's change is averaged over the parts that changed it.  Changes are added as whole
+    multiples of ``unit``, so that their order doesn't matter.
+    """
+    before = model.to_rows()
+    shared = examples.sparkSession.sparkContext.broadcast(before)
+
+    def train(rows):
+        before = shared.value
+        total = np.zeros((len(before), before.shape[1] + 1), np.int64)
+        for _, part in groupby(rows, key=lambda row: row[2]):
+            own = TextCnn.from_rows(before)
+            for text, toxic, _ in part:
+                take_step(own, word_features(text), toxic)
+            change = np.rint((own.to_rows() - before) / unit).astype(np.int64)
+            total[:, :-1] += change
+            total[:, -1] += change.any(axis=1)
+        return total
+
+    at, total = _sums(examples, train, before.shape[1] + 1)
+    shared.destroy()
+    after = before.copy()
+    after[at] += total[:, :-1] * unit / total[:, -1:]
+    return TextCnn.from_rows(after)
+
+
+def calibrate(model: TextCnn, examples: DataFrame, least: int = 20) -> None:
+    """Set each language group's cut where most texts fall on the right side, to 0.01.
 
     Groups with fewer than ``least`` texts of either label use the cut of all.
     """
-    for group in ("all", *sorted(set(groups))):
-        own = np.full(len(odds), True) if group == "all" else groups == group
-        if group == "all" and len(odds) or min(labels[own].sum(), (~labels[own].astype(bool)).sum()) >= least:
-            order = np.argsort(odds[own])
-            value, label = odds[own][order], labels[own][order]
-            wrong = np.concatenate([[0], np.cumsum(label)]) + np.concatenate(
-                [np.cumsum((1 - label)[::-1])[::-1], [0]])
+    measure = lambda texts: [list(map(model.odds, texts)), list(map(language_group, texts))]
+    counts = (map_texts(examples, lambda: measure, "odds double, language string", key="toxic")
+              .groupBy("language", F.round("odds", 2).alias("odds"))
+              .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
+              .toPandas())
+    for group in ("all", *sorted(set(counts["language"]))):
+        own = counts if group == "all" else counts[counts["language"] == group]
+        own = own.groupby("odds")[["toxic", "clean"]].sum().sort_index()
+        if group == "all" and len(own) or own.sum().min() >= least:
+            value, toxic, clean = own.index.to_numpy(), own["toxic"].to_numpy(), own["clean"].to_numpy()
+            wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
             best = np.flatnonzero(wrong == wrong.min())
             at = best[len(best) // 2]
             model.cuts[group] = float((value[max(at - 1, 0)] + value[min(at, len(value) - 1)]) / 2)
 
 
-def choose_examples(docs: DataFrame, labels: DataFrame, rows: int = 6000,
-                    most_chars: int = 50_000) -> DataFrame:
-    """``text`` and ``toxic`` of up to ``rows`` different labelled texts, chosen by their hash.
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of every labelled document, of exact copies with one label only the first.
 
-    Hashes alone are shuffled; whole texts are read for the chosen documents only.
+    Copies are found by hashes alone.  The ids grow with the documents, so they are not broadcast.
     """
-    short = docs.filter(F.char_length("text") <= most_chars)
     known = labels.filter(F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    chosen = (short.select("doc_id", F.xxhash64("text").alias("_hash")).join(known, "doc_id")
-              .groupBy("_hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
-              .orderBy("_hash", "toxic").limit(rows).select("doc_id", "toxic"))
-    return short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    chosen = (docs.select("doc_id", F.xxhash64("text").alias("_hash")).join(known, "doc_id")
+              .groupBy("_hash", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"))
+    return docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id").select("text", "toxic")
 
 
-def learn_toxicity(labelled: DataFrame, rows: int = 6000, most_chars: int = 50_000) -> TextCnn:
-    """Train on ``text`` and ``toxic`` of at most ``rows`` labelled texts, a fifth for the cuts.
+def learn_toxicity(labelled: DataFrame, rows: int = 6000, passes: int = 4) -> TextCnn:
+    """Train on ``text`` and ``toxic`` of all labelled texts, a fifth of them for the cuts.
 
-    The rows are chosen by a hash of their text, and repeated ones count once.  With ``most_chars`` per text
-    this bounds what reaches the driver.  Without rows the model knows nothing.
+    Repeated texts count once.  Texts are dealt by their hash into parts of about ``rows``, which are
+    trained side by side and averaged after each pass.  Only the model and counts reach the driver.
+    Without rows the model knows nothing.
     """
-    usable = (labelled.filter(F.col("toxic").isNotNull() & (F.char_length("text") <= most_chars))
-              .select("text", "toxic", F.xxhash64("text").alias("_hash")))
-    chosen = usable.select("_hash", "toxic").distinct().orderBy("_hash", "toxic").limit(rows)
-    sample = (usable.join(F.broadcast(chosen), ["_hash", "toxic"])
-              .groupBy("_hash", "toxic").agg(F.min("text").alias("text")).orderBy("_hash", "toxic").collect())
-    known: dict[bytes, list[int]] = {}
-    texts = [np.array([known.get(w) or known.setdefault(w, word_features(w))
-                       for w in split_words(r.text)], np.int32).reshape(-1, len(PREFIXES) + 1)
-             for r in sample]
-    labels = np.array([r.toxic for r in sample], np.int64)
-    groups = np.array([language_group(r.text) for r in sample])
-    held = np.arange(len(texts)) % 5 == 0
-    fit = np.flatnonzero(~held)
-    if not len(fit):
-        return _start([], np.zeros(1, np.int64), 8, 8)
-    model = train([texts[i] for i in fit], labels[fit])
-    odds = np.array([model.odds(model.embeddings[texts[i]].sum(axis=1)) for i in np.flatnonzero(held)])
-    calibrate(model, odds, labels[held], groups[held])
+    spark = labelled.sparkSession
+    with discard_tables(spark):
+        usable = materialize(labelled.filter(F.col("toxic").isNotNull() & F.col("text").isNotNull())
+                             .select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("_hash")),
+                             "labelled-texts", compression="zstd")
+        parts = max(1, -(-usable.select("_hash", "toxic").distinct().count() // rows))
+        known = materialize(usable.withColumn("_part", F.pmod("_hash", F.lit(parts)).cast("int"))
+                            .repartition(parts, "_part").dropDuplicates(["_part", "_hash", "toxic"])
+                            .sortWithinPartitions("_part", "_hash", "toxic"), "training-texts", compression="zstd")
+        held = F.pmod(F.xxhash64("_hash"), F.lit(5)) == 0
+        fit = known.filter(~held)
+        texts, toxic = fit.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+        if not texts:
+            return _start(np.zeros((2, BUCKETS)), 0, 0)
+        model = _start(count_features(fit), texts, toxic)
+        for _ in range(passes):
+            model = train_pass(fit, model)
+        calibrate(model, known.filter(held))
     return model
 
 
-def score_toxicity(docs: DataFrame, model: TextCnn, limit: int = 300_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for every whole text; only the text counts.
 
     Null and empty texts get the score of a text in which no filter responds.
-    A task remembers the vectors of about ``limit`` distinct words.
     """
-    def prepare():
-        number: dict[bytes, int] = {}
-        table = np.zeros((limit, model.embeddings.shape[1]), np.float32)
-
-        def score(text):
-            nonlocal table
-            words = split_words(text)
-            new = list({w for w in words if w not in number})
-            if len(number) + len(new) > len(table):
-                number.clear()
-                new = list(set(words))
-                table = np.zeros((max(limit, len(new)), table.shape[1]), np.float32)
-            if new:
-                start = len(number)
-                number.update(zip(new, range(start, start + len(new))))
-                table[start:start + len(new)] = model.embeddings[
-                    [word_features(w) for w in new]].sum(axis=1)
-            at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            return model.score(model.odds(table[at]), language_group(text))
-
-        return lambda texts: [list(map(score, texts))]
-
-    return map_texts(docs, prepare, "score double")
+    return map_texts(docs, lambda: lambda texts: [list(map(model.score, texts))], "score double")
 
 
 def toxicity_summary(docs: DataFrame, labels: DataFrame, fold: int = 0, folds: int = 5) -> DataFrame:
     """Score every document after learning from the labels of all folds but one."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
-    scored = score_toxicity(docs, learn_toxicity(choose_examples(docs.filter(~held_out), labels)))
+    scored = score_toxicity(docs, learn_toxicity(labelled_texts(docs.filter(~held_out), labels)))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

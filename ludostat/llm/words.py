@@ -5,6 +5,7 @@ A-Z count as a-z.  Words are UTF-8 bytes, which one table look-up per byte and
 a split produce without any regular expression.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -42,15 +43,18 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def hash_words(text: str | None, block: int = 1 << 20) -> np.ndarray:
+def hash_words(text: str | None, block: int = 1 << 20, starts: Sequence[int] = ()) -> np.ndarray:
     """A hash for each word of ``text``, equal for equal words.
 
+    With ``starts``, each word has a row: its hash, then one of its first bytes for each of these
+    lengths, 0 if no more bytes follow.
+
     A word's hash is a polynomial of its bytes' random numbers, the difference
     of two running sums over the text.  So all words of a block of about
     ``block`` bytes are hashed at once.
     """
     data = (text or "").encode().translate(_TABLE)
-    found, start = [np.zeros(0, np.uint64)], 0
+    found, start = [np.zeros((0, 1 + len(starts)) if starts else 0, np.uint64)], 0
     while start < len(data):
         end = data.find(b" ", start + block)
         end = end if end >= 0 else len(data)
@@ -61,7 +65,14 @@ def hash_words(text: str | None, block: int = 1 << 20) -> np.ndarray:
         size = 1 << len(letters).bit_length()
         sums = np.zeros(len(letters) + 1, np.uint64)
         np.cumsum(_BYTES[letters] * _powers(size, _BASE)[:len(letters)], out=sums[1:])
-        found.append(mix((sums[edges[1::2]] - sums[edges[::2]]) * _powers(size, _INVERSE)[edges[::2]]))
+        first, last = edges[::2], edges[1::2]
+        before, factor = sums[first], _powers(size, _INVERSE)[first]
+        hashes = mix((sums[last] - before) * factor)
+        if starts:
+            stops = np.minimum(first[:, None] + np.array(starts), last[:, None])
+            begun = mix((sums[stops] - before[:, None]) * factor[:, None] + np.array(starts, np.uint64))
+            hashes = np.hstack([hashes[:, None], np.where(stops < last[:, None], begun, 0)])
+        found.append(hashes)
         start = end + 1
     return np.concatenate(found)
 

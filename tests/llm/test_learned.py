@@ -47,6 +47,19 @@ def test_repeated_texts_teach_once(spark):
     assert (a.output == b.output).all() and a.cuts == b.cuts
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, make_docs):
+    """Each made-up insult is in few texts, and the texts are many times a part's size."""
+    rng = random.Random(5)
+    insults = [f"insult{chr(97 + i)}{chr(97 + j)}" for i in range(5) for j in range(5)]
+    texts = [(f"{sentence(rng, 'en', 10)} {word}", 1) for word in insults for _ in range(8)]
+    texts += [(sentence(rng, "en", 11), 0) for _ in range(400)]
+    long = " ".join(["calm"] * 12_000)
+    model = learn_toxicity(spark.createDataFrame([*texts, (long, 0)], "text string, toxic int"), rows=100)
+    docs = make_docs(*(f"{sentence(rng, 'en', 10)} {word}" for word in insults), *(sentence(rng, "en", 11) for _ in insults))
+    scores = [r.score >= 0.5 for r in score_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert sum(scores[:25]) >= 23 and sum(scores[25:]) <= 2
+
+
 def test_language_of_a_long_text_that_opens_in_another(make_docs):
     rng = random.Random(4)
     known = {lang: " ".join(f"{rng.getrandbits(32):08x}" for _ in range(27_000)) for lang in ("aa", "bb")}
