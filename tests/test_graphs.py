@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 
 from builders import customer, customers_df, sale, sales_df
@@ -32,6 +33,17 @@ def test_co_purchase_counts_with_chunked_baskets(spark):
         assert got == expected
 
 
+def test_more_pairs_are_counted_in_more_tasks(spark):
+    rows = [sale(f"V{c}-{g}", customer_id=f"C{c}", product_id=f"G{g}") for c in range(8) for g in range(20)]
+    clean = clean_sales(sales_df(spark, rows))
+    pairs = 8 * 190
+    for tasks in (19, 31):
+        found = co_purchased_games(clean, pairs_per_task=pairs // tasks + 1)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert f"_ci, _cj, {tasks}), REPARTITION_BY_NUM" in re.sub(r"#\d+", "", plan)
+        assert [r.customers for r in found.collect()] == [8] * 190
+
+
 def test_identity_groups_link_transitively(spark):
     day = dt.date(2021, 5, 1)
     # Made-up people for the test.
